@@ -100,26 +100,16 @@ def membership_intervals(messages: DataFrame, order: str = "offset", width: int
     )
 
 
-def followers_at(
-    points: DataFrame,
-    messages: DataFrame,
-    author: str,
-    order: str = "offset",
-    width: int = DEFAULT_WIDTH,
-) -> DataFrame:
-    """Pair each query point with every follower its author had just before it.
+def _covered_ranks(points: DataFrame, messages: DataFrame, author: str, order: str, width: int):
+    """Rank the points of each author and list, per follower, the rank ranges it covers.
 
-    ``points`` are rows with an ``author`` column and a unique ``order``
-    column; the follower sets come from the follow/unfollow events of
-    ``messages`` in ``order``.  Returns the point's columns plus
-    ``follower``, one row per (point, follower); points of authors without
-    followers give no row.
+    Returns ``(ranked, covered)``: the points with ``_rank`` (1, 2, 3, ...
+    per author in order) and rows ``(author, follower, _rank)``, one per
+    point the follower was a member for.
     """
     intervals = membership_intervals(messages, order, width)
     p = points.filter(F.col(author).isNotNull())
-    ranked = running_sum(
-        p.withColumn("_one", F.lit(1)), [author], [order], "_one", "_rank", width
-    ).drop("_one")
+    ranked = running_sum(p.withColumn("_one", F.lit(1)), [author], [order], "_one", "_rank", width).drop("_one")
     # Rank space: lo = (points at or before start) + 1, hi = points at or before end.
     markers = intervals.select(
         F.col("followee").alias(author), "follower", F.col("start").alias("_at"), F.lit("s").alias("_edge"), "start", "end"
@@ -128,7 +118,7 @@ def followers_at(
             F.col("followee").alias(author), "follower", F.col("end").alias("_at"), F.lit("e").alias("_edge"), "start", "end"
         )
     )
-    # A query point may sit at a marker's order (a self-follow, or a Follow that
+    # A point may sit at a marker's order (a self-follow, or a Follow that
     # both ends an interval and is a point); points sort first there, so a
     # marker's count includes the point at its own order.
     timeline = (
@@ -158,9 +148,52 @@ def followers_at(
         .filter(F.col("_hi") >= F.col("_lo"))
     )
     covered = bounds.select(author, "follower", F.explode(F.sequence("_lo", "_hi")).alias("_rank"))
+    return ranked, covered
+
+
+def followers_at(
+    points: DataFrame,
+    messages: DataFrame,
+    author: str,
+    order: str = "offset",
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Pair each query point with every follower its author had just before it.
+
+    ``points`` are rows with an ``author`` column and a unique ``order``
+    column; the follower sets come from the follow/unfollow events of
+    ``messages`` in ``order``.  Returns the point's columns plus
+    ``follower``, one row per (point, follower); points of authors without
+    followers give no row.  The join is one-to-many on ``(author, rank)``;
+    AQE splits a rank with very many followers across tasks.
+    """
+    ranked, covered = _covered_ranks(points, messages, author, order, width)
     return ranked.join(covered, [author, "_rank"]).drop("_rank")
 
 
+def follower_lists_at(
+    points: DataFrame,
+    messages: DataFrame,
+    author: str,
+    order: str = "offset",
+    width: int = DEFAULT_WIDTH,
+) -> DataFrame:
+    """Attach to each point its author's follower set just before it.
+
+    Adds ``followers`` (ascending, empty when there are none) and
+    ``follower_count``; every point with a non-null author is kept.  The
+    sets are gathered per (author, rank) before the one-to-one join.
+    """
+    ranked, covered = _covered_ranks(points, messages, author, order, width)
+    lists = covered.groupBy(author, "_rank").agg(F.array_sort(F.collect_list("follower")).alias("followers"))
+    return (
+        ranked.join(lists, [author, "_rank"], "left")
+        .withColumn("followers", F.coalesce(F.col("followers"), F.array().cast("array<bigint>")))
+        .withColumn("follower_count", F.size("followers").cast("bigint"))
+        .drop("_rank")
+    )
+
+
 def update_reach(
     updates: DataFrame,
     messages: DataFrame,
