@@ -26,9 +26,9 @@ MESSAGE_COLUMNS = ["offset", "seq", "kind", "from_user", "to_user", "ts"]
 
 # Branches of the message router, tested in this order; the rest go to "default".
 ROUTES = [
-    ("graph", F.col("kind").isin(M.FOLLOW, M.UNFOLLOW)),
-    ("updates", F.col("kind") == M.UPDATE),
-    ("connects", F.col("kind") == M.CONNECT),
+    ("graph", (M.FOLLOW, M.UNFOLLOW)),
+    ("updates", (M.UPDATE,)),
+    ("connects", (M.CONNECT,)),
 ]
 
 
@@ -172,7 +172,8 @@ def ordered_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each message to one named branch by kind and write each branch to its own folder."""
-    routed = route(_messages(spark, data_dir), ROUTES)
+    branches = [(name, F.col("kind").isin(*kinds)) for name, kinds in ROUTES]
+    routed = route(_messages(spark, data_dir), branches)
     path = output_dir or work_path(spark, "routes")
     write_branches(routed, path, "branch")
     return spark.read.parquet(path).select("offset", "branch")

@@ -96,12 +96,18 @@ def product_count_changes(orders: DataFrame, width: int = DEFAULT_WIDTH) -> Data
     )
 
 
-def distinct_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per product (HyperLogLog++)."""
+def distinct_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per product.
+
+    Uses the DataSketches HLL sketch: small groups are kept as an exact list
+    of hash coupons, large ones as a 2^lg_config_k register sketch (about
+    0.8 % standard error at 14).  Sketches merge partially before the
+    shuffle, so a product bought by everyone costs no more than any other.
+    """
     return (
         orders.select("user_id", F.explode("products").alias("product"))
         .groupBy("product")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("buyers"))
     )
 
 

@@ -67,11 +67,14 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
     return out
 
 
-def distinct_word_estimate(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: ``distinct_words`` (HyperLogLog++ estimate) and exact ``total_words``."""
+def distinct_word_estimate(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row: ``distinct_words`` (HLL sketch estimate) and exact ``total_words``.
+
+    At ``lg_config_k = 16`` the sketch's standard error is about 0.4 %.
+    """
     occ = explode_words(lines)
     return occ.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("double").alias("distinct_words"),
         F.count(F.lit(1)).alias("total_words"),
     )
 
