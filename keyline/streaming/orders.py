@@ -78,3 +78,64 @@ def start_payment_matches(
 def read_payment_matches(spark: SparkSession, output_path: str) -> DataFrame:
     """Matches written so far (the file sink's log lists only committed files)."""
     return spark.read.parquet(output_path)
+
+
+# Windowed counts with a grace period ----------------------------------------
+
+WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("product_count", T.LongType()),
+    ]
+)
+CLOCK_SCHEMA = T.StructType([T.StructField("stream_time", T.TimestampType())])
+
+
+def windowed_counts_batch(
+    batch: DataFrame, batch_id: int, state: str, output: str, grace_seconds: int = 86_390, duration_seconds: int = 10
+) -> None:
+    """Count this micro-batch's on-time products into their windows and upsert the changed windows.
+
+    A record's stream time is the greatest event time of every earlier
+    record: the clock left by earlier batches, then the running maximum
+    inside this batch in offset order.  A record whose window ended more
+    than the grace period before its stream time is dropped; windows past
+    their grace are never read again (their state is final).
+    """
+    from keyline.operators.scans import running_max_before
+    from keyline.plans.orders import windowed_product_counts
+    from keyline.streaming.sinks import latest_snapshot, write_batch
+
+    spark = batch.sparkSession
+    clock = latest_snapshot(spark, f"{state}/clock", CLOCK_SCHEMA, batch_id).first()
+    before = None if clock is None else clock["stream_time"]
+    rows = batch.select("offset", "ts", "key", "products")
+    timed = running_max_before(rows, [], ["offset"], "ts", "_in_batch")
+    stream_time = F.greatest(F.lit(before).cast("timestamp"), F.col("_in_batch")) if before is not None else F.col("_in_batch")
+    window_end = (F.floor(F.unix_micros("ts") / F.lit(duration_seconds * 1_000_000)) + 1) * F.lit(duration_seconds * 1_000_000)
+    on_time = stream_time.isNull() | (window_end + F.lit(grace_seconds * 1_000_000) > F.unix_micros(stream_time))
+    fresh = windowed_product_counts(timed.filter(on_time), f"{duration_seconds} seconds")
+    earlier = read_batches(spark, output, WINDOW_SCHEMA, batch_id).join(
+        fresh.select("key", "window_start"), ["key", "window_start"], "left_semi"
+    )
+    previous = latest_rows(earlier, ["key", "window_start"]).select(
+        "key", "window_start", F.col("product_count").alias("_old")
+    )
+    updated = fresh.join(previous, ["key", "window_start"], "left").select(
+        "key", "window_start", "window_end", (F.col("product_count") + F.coalesce("_old", F.lit(0))).alias("product_count")
+    )
+    write_batch(updated, output, batch_id)
+    newest = batch.agg(F.max("ts").alias("m")).first()["m"]
+    latest = max([t for t in (before, newest) if t is not None], default=None)
+    write_batch(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{state}/clock", batch_id)
+
+
+def start_windowed_counts(orders: DataFrame, output: str, state: str, checkpoint: str, trigger: dict | None = None):
+    """Count products per user in ten-second windows, dropping records past the grace period."""
+    return start(orders, "windowed_counts", checkpoint, lambda b, i: windowed_counts_batch(b, i, state, output), trigger=trigger)
+
+
+def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
+    return latest_rows(read_batches(spark, output, WINDOW_SCHEMA), ["key", "window_start"])
