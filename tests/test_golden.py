@@ -1,4 +1,4 @@
-"""The reference application's own test cases, and one edge case per rule."""
+"""The classic cases of the three applications, and one edge case per rule."""
 
 from pyspark.sql import functions as F
 
