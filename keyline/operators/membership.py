@@ -109,7 +109,8 @@ def _covered_ranks(points: DataFrame, messages: DataFrame, author: str, order: s
     """
     intervals = membership_intervals(messages, order, width)
     p = points.filter(F.col(author).isNotNull())
-    ranked = running_sum(p.withColumn("_one", F.lit(1)), [author], [order], "_one", "_rank", width).drop("_one")
+    cols = p.columns
+    row_type = p.select(F.struct(*cols)).schema[0].dataType
     # Rank space: lo = (points at or before start) + 1, hi = points at or before end.
     markers = intervals.select(
         F.col("followee").alias(author), "follower", F.col("start").alias("_at"), F.lit("s").alias("_edge"), "start", "end"
@@ -120,17 +121,24 @@ def _covered_ranks(points: DataFrame, messages: DataFrame, author: str, order: s
     )
     # A point may sit at a marker's order (a self-follow, or a Follow that
     # both ends an interval and is a point); points sort first there, so a
-    # marker's count includes the point at its own order.
+    # marker's count includes the point at its own order.  A point's own
+    # count is its rank among its author's points.
     timeline = (
-        p.select(author, F.col(order).alias("_at"), F.lit(0).alias("_tie"), F.lit(1).alias("_w"))
+        p.select(author, F.col(order).alias("_at"), F.lit(0).alias("_tie"), F.lit(1).alias("_w"), F.struct(*cols).alias("_row"))
         .withColumn("follower", F.lit(None).cast("bigint"))
         .withColumn("_edge", F.lit(None).cast("string"))
         .withColumn("start", F.lit(None).cast(intervals.schema["start"].dataType))
         .withColumn("end", F.lit(None).cast(intervals.schema["end"].dataType))
-        .unionByName(markers.withColumn("_tie", F.lit(1)).withColumn("_w", F.lit(0)))
+        .unionByName(
+            markers.withColumn("_tie", F.lit(1)).withColumn("_w", F.lit(0)).withColumn("_row", F.lit(None).cast(row_type))
+        )
+    )
+    counted = running_sum(timeline, [author], ["_at", "_tie"], "_w", "_upto", width)
+    ranked = counted.filter(F.col("_edge").isNull()).select(
+        *[F.col("_row").getField(c).alias(c) for c in cols], F.col("_upto").alias("_rank")
     )
-    counted = running_sum(timeline, [author], ["_at", "_tie"], "_w", "_upto", width).filter(F.col("_edge").isNotNull())
-    totals = p.groupBy(author).agg(F.count(F.lit(1)).alias("_total"))
+    counted = counted.filter(F.col("_edge").isNotNull()).drop("_row")
+    totals = ranked.groupBy(author).agg(F.max("_rank").alias("_total"))
     bounds = (
         counted.groupBy(author, "follower", "start")
         .agg(
