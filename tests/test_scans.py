@@ -93,3 +93,13 @@ def test_kth_smallest_narrows_without_collecting_everything(spark):
     values = sorted(r.v for r in df.select("v").collect())
     for k in (0, 1234, 100_000, 199_999):
         assert kth_smallest(df, "v", k, final_rows=2_000) == values[k]
+
+
+@pytest.mark.parametrize("width", [1, 9])
+def test_global_running_max_has_no_key(spark, width):
+    rows = _events(width + 7, n=80, keys=1)
+    df = spark.createDataFrame([(o, v) for o, _, v in rows], "o long, v long")
+    got = {r.o: r.m for r in running_max_before(df, [], ["o"], "v", "m", width).collect()}
+    for o, _, _ in rows:
+        before = [v for (oo, _, v) in rows if oo < o]
+        assert got[o] == (max(before) if before else None)
