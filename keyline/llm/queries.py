@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import jaccard_join, page_text, toxicity, url_filter, vector_search
+from keyline.llm import jaccard_join, page_text, repeated_text, toxicity, url_filter, vector_search
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -56,3 +56,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 400 bytes that occur twice, and describe what is left of every document."""
+    cut = repeated_text.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

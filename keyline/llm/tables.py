@@ -23,17 +23,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def likely_in(df: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 22) -> DataFrame:
-    """Drop most rows whose ``key`` is not in ``ids`` (one column of integers), and no other.
+def split_by(df: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be in ``ids`` (one column of integers), and rows where it cannot be.
 
-    A bitmap of fixed size, at most ``bits`` / 64 short rows, is broadcast, so
-    the large side is not shuffled.  A join that follows removes what is left.
+    The first part holds every row that is in ``ids`` and few others.  A bitmap
+    of fixed size, at most ``bits`` / 64 short rows, is broadcast, so the large
+    side is not shuffled.
     """
     slot = F.pmod(F.xxhash64(ids.columns[0]), F.lit(bits))
     words = ids.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("long").alias("word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bitmap"))
     marked = df.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(bits))).withColumn("word", (F.col("slot") / 64).cast("long"))
-    return marked.join(F.broadcast(words), "word").where("getbit(bitmap, cast(slot % 64 as int)) = 1").select(df.columns)
+    marked = marked.join(F.broadcast(words), "word", "left")
+    hit = F.expr("coalesce(getbit(bitmap, cast(slot % 64 as int)), 0) = 1")
+    return marked.where(hit).select(df.columns), marked.where(~hit).select(df.columns)
+
+
+def likely_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``ids``, and no other."""
+    return split_by(df, key, ids)[0]
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
