@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -270,6 +270,23 @@ def _unconnected_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, pe
     )
 
 
+def _can_link(other: str, percent: int) -> Column:
+    """Whether two sets can link whose first common element is the one at hand.
+
+    Both then have at most the elements from there on in common.
+    """
+    size = F.col("n") + F.col(f"{other}.n")
+    left = F.least(F.col("n") - F.col("place"), F.col(f"{other}.n") - F.col(f"{other}.place"))
+    return F.coalesce(left * (100 + percent) >= percent * size, F.lit(False))
+
+
+def _similar_size(less: str, more: str, percent: int) -> Column:
+    """Whether a bucket holds another set of a size that allows a link."""
+    down = 100 * F.col(f"{less}.n") >= percent * F.col("n")
+    up = 100 * F.col("n") >= percent * F.col(f"{more}.n")
+    return F.coalesce(down, F.lit(False)) | F.coalesce(up, F.lit(False))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents connected by Jaccard similarities of ``percent`` or more.
 
@@ -285,15 +302,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = sets.where("first is not null").groupBy("mark").agg(F.min("doc_id").alias("doc"))
     copies = stored(sets.select("doc_id", "n", "mark").join(first, "mark", "left").drop("mark"), "copies")
     token = W.partitionBy("token")
+    by_size = token.orderBy("n", "doc")
     met = (
-        sets.select("doc_id", "n", F.explode("first").alias("token"))
+        sets.select(F.col("doc_id").alias("doc"), "n", F.posexplode("first").alias("place", "token"))
         .withColumn("uses", F.count("*").over(token))
-        .where("uses > 1")
+        .withColumns({side: f(F.struct("n", "place")).over(by_size) for side, f in (("less", F.lag), ("more", F.lead))})
+        .where(_can_link("less", percent) | _can_link("more", percent) | ((F.col("uses") > 2) & _similar_size("less", "more", percent)))
     )
     buckets = stored(
-        met.join(copies.where("doc_id = doc").select("doc_id"), "doc_id", "left_semi")
-        .select("token", F.col("doc_id").alias("doc"), "n"),
-        "buckets",
+        met.select("token", "doc", "n").join(copies.where("doc_id = doc").select("doc"), "doc", "left_semi"), "buckets"
     )
     orders = {"one": F.xxhash64("doc"), "each": F.xxhash64("doc", "token")}
     pairs = (

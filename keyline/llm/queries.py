@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import jaccard_join, page_text, repeated_text, toxicity, url_filter, vector_search
+from keyline.llm import decontaminate, jaccard_join, page_text, repeated_text, sentencepiece, toxicity, url_filter, vector_search
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -62,3 +64,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 400 bytes that occur twice, and describe what is left of every document."""
     cut = repeated_text.remove_repeats(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find benchmark items inside documents, with up to a fifth of their words edited."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def tokenizer_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece model and check that it decodes again."""
+    return sentencepiece.tokenize(_table(spark, data_dir, "documents"), sentencepiece.read_model(tokenizer_file()))

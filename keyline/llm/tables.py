@@ -44,6 +44,13 @@ def likely_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return split_by(df, key, ids)[0]
 
 
+def without(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Drop the rows whose ``key`` is in ``ids``; only rows that may be are shuffled."""
+    ids = stored(ids.distinct(), "dropped")
+    maybe, clean = split_by(df, key, ids)
+    return clean.unionByName(maybe.join(ids.toDF(key), key, "left_anti"))
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Re-cut the batches of a partition sorted by ``keys`` so that no group is split."""
     rest: list[pd.DataFrame] = []

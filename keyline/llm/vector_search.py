@@ -34,6 +34,19 @@ def _apart(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
+def _on_sphere(vectors: pd.Series, largest: float | None) -> np.ndarray:
+    """Vectors with one more component, so that distance orders them as the inner product does.
+
+    Stored vectors are divided by the ``largest`` length and filled up to length
+    one; queries (``largest`` is None) are made one long.
+    """
+    x = np.stack(vectors).astype(np.float64)
+    if largest is None:
+        return np.c_[x / np.sqrt((x * x).sum(1))[:, None], np.zeros(len(x))]
+    x = x / largest
+    return np.c_[x, np.sqrt(np.maximum(0, 1 - (x * x).sum(1)))]
+
+
 def fit_centroids(sample: np.ndarray, lists: int, turns: int = 8, seed: int = 7) -> np.ndarray:
     """Centroids of about equally long lists: k-means, then long lists are split in two."""
     rng = np.random.default_rng(seed)
@@ -99,23 +112,27 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], schema)
     valid = valid.where(F.size("embedding") == total["length"])
     asked = queries.select("vec_id", "embedding").where(part).where(F.size("embedding") == total["length"])
+    square = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
+    largest = float(np.sqrt(valid.agg(F.max(square)).first()[0]))
     sample = valid.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()
     centroids = fit_centroids(
-        np.stack(sample["embedding"]).astype(np.float64), int(min(MAX_LISTS, -(-total["count"] // list_rows)))
+        _on_sphere(sample["embedding"], largest), int(min(MAX_LISTS, -(-total["count"] // list_rows)))
     )
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                apart = _apart(np.stack(rows["embedding"]).astype(np.float64), shared.value)
+                apart = _apart(_on_sphere(rows["embedding"], largest), shared.value)
                 row, lists = np.nonzero(apart <= border * apart.min(1)[:, None])
                 yield rows.iloc[row].assign(list=lists)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         graph = CentroidGraph(shared.value, ratio)
         for rows in batches:
-            found = [graph.lists(np.asarray(v, np.float64)) for v in rows["embedding"]]
+            if not len(rows):
+                continue
+            found = [graph.lists(q) for q in _on_sphere(rows["embedding"], None)]
             yield rows.assign(list=found).explode("list").dropna(subset="list").astype({"list": "int64"})
 
     of = "vec_id long, embedding array<float>, list int"
