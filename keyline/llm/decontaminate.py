@@ -24,7 +24,9 @@ from keyline.llm.wordhash import chunks, hash_words, mix
 # Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 GRAM_WORDS = 3
-SAMPLED = 3
+# Independent walks, since one may fall out of step for good, and positions in a key.
+WALKS = 4
+SAMPLED = 2
 _FILTER_BITS = 22
 _WORDS = np.full(256, 32, dtype=np.uint8)
 _WORDS[128:] = np.arange(128, 256)
@@ -40,20 +42,21 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def embed(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def embed(words: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
     """Random-walk embedding of several word sequences, one per row, padded at the end.
 
     At every step the word at hand is copied, and a random bit that depends on
-    the step and the word says whether to move on to the next.
+    the step and the word says whether to move on to the next.  Two steps a word
+    read most of a sequence.
     """
     rows, width = words.shape
     at = np.zeros(rows, dtype=np.int64)
-    out = np.zeros((rows, 3 * width), dtype=np.uint64)
+    out = np.zeros((rows, 2 * width), dtype=np.uint64)
     each = np.arange(rows)
-    for step in range(3 * width):
+    for step in range(2 * width):
         word = np.where(at < lengths, words[each, np.minimum(at, width - 1)], np.uint64(0))
         out[:, step] = word
-        at += (mix(word + np.uint64(step * 2 + 1)) & np.uint64(1)).astype(np.int64)
+        at += (mix(word + np.uint64(step * WALKS + walk + 1)) & np.uint64(1)).astype(np.int64)
     return out
 
 
@@ -61,9 +64,12 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Fewest word edits that turn some part of ``text`` into ``item``, and where that part ends."""
     row = np.zeros(len(text) + 1, dtype=np.int64)
     steps = np.arange(len(text) + 1)
-    for i, word in enumerate(item, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (text != word))
-        row = np.minimum.accumulate(np.r_[i, best] - steps) + steps
+    best = np.empty_like(row)
+    for i, same in enumerate(item[:, None] == text, 1):
+        best[0] = i
+        np.minimum(row[1:], row[:-1] - same, out=best[1:])
+        best[1:] += 1
+        row = np.minimum.accumulate(best - steps) + steps
     end = int(row.argmin())
     return int(row[end]), end
 
@@ -85,11 +91,15 @@ class _Items:
             return
         self.known[self.slot(np.concatenate([_grams(w) for w in self.words]))] = True
         # Until the walks are in step again, an edit costs some positions on top of its own.
-        agree = max(0.05, 1 - 2.5 * (1 - similarity)) ** SAMPLED
-        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - agree))
-        for i, words in enumerate(self.words):
-            for k, key in enumerate(self.sampled(embed(words[None, :], np.array([len(words)])), len(words))[0].tolist()):
-                self.keys[len(words), k, key].append(i)
+        agree = max(0.05, 1 - 3 * (1 - similarity)) ** SAMPLED
+        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - agree) / WALKS)
+        sizes = np.array([len(w) for w in self.words])
+        padded = np.zeros((len(sizes), sizes.max()), dtype=np.uint64)
+        for row, words in zip(padded, self.words, strict=True):
+            row[: len(words)] = words
+        for i, keys in enumerate(self.sampled(padded, sizes, sizes).tolist()):
+            for k, key in enumerate(keys):
+                self.keys[len(self.words[i]), k, key].append(i)
 
     @staticmethod
     def slot(grams: np.ndarray) -> np.ndarray:
@@ -98,13 +108,21 @@ class _Items:
     def edits(self, length: int) -> int:
         return int((1 - self.similarity) * length + 1e-9)
 
-    def sampled(self, embedded: np.ndarray, length: int) -> np.ndarray:
-        """One key for each repetition from a few positions of the part that the walk surely uses."""
-        places = np.random.default_rng(length).integers(0, 2 * length, (self.repeats, SAMPLED))
-        keys = np.zeros((len(embedded), self.repeats), dtype=np.uint64)
-        for k in range(SAMPLED):
-            keys = mix(keys + embedded[:, places[:, k]])
-        return keys
+    def sampled(self, words: np.ndarray, sizes: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """Keys of word sequences: for each walk and repetition, one of a few sampled positions.
+
+        ``sizes`` are the lengths of the items looked for, which choose the
+        positions; ``present`` counts the words that are there.
+        """
+        keys = np.zeros((len(words), WALKS, self.repeats), dtype=np.uint64)
+        of_size = [(np.flatnonzero(sizes == n), n) for n in np.unique(sizes).tolist()]
+        for walk in range(WALKS):
+            embedded = embed(words, present, walk)
+            for rows, n in of_size:
+                places = np.random.default_rng(n * WALKS + walk).integers(0, 2 * n, (self.repeats, SAMPLED))
+                for k in range(SAMPLED):
+                    keys[rows, walk] = mix(keys[rows, walk] + embedded[rows[:, None], places[:, k]])
+        return keys.reshape(len(words), -1)
 
     def search(self, words: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Items in the texts that end at ``cuts``: (text, item id, first word, last word, edits)."""
@@ -112,7 +130,7 @@ class _Items:
         if not len(hits):
             return
         text = np.searchsorted(cuts, hits, "right")
-        candidates = set()
+        starts, sizes = [], []
         for length in self.lengths.tolist():
             # With so few edits, this many groups of a window are groups of the item.
             least = max(1, length - GRAM_WORDS + 1 - GRAM_WORDS * self.edits(length))
@@ -122,15 +140,20 @@ class _Items:
             if not len(start):
                 continue
             # The fullest window of every stretch stands for its neighbours.
-            stretch = start // max(1, length // 8)
+            stretch = start // max(1, length // 2)
             order = np.lexsort((start, -count, stretch))
             start = start[order[np.r_[True, np.diff(stretch[order]) > 0]]]
-            end = cuts[np.searchsorted(cuts, start, "right")]
-            window = words[np.minimum(start[:, None] + np.arange(length), len(words) - 1)]
-            keys = self.sampled(embed(window, np.minimum(length, end - start)), length)
-            for row, of_row in zip(start.tolist(), keys.tolist(), strict=True):
-                for k, key in enumerate(of_row):
-                    candidates.update((row, i) for i in self.keys.get((length, k, key), ()))
+            starts.append(start)
+            sizes.append(np.full(len(start), length))
+        if not starts:
+            return
+        start, size = np.concatenate(starts), np.concatenate(sizes)
+        present = np.minimum(size, cuts[np.searchsorted(cuts, start, "right")] - start)
+        window = words[np.minimum(start[:, None] + np.arange(size.max()), len(words) - 1)]
+        candidates = set()
+        for row, length, of_row in zip(start.tolist(), size.tolist(), self.sampled(window, size, present).tolist(), strict=True):
+            for k, key in enumerate(of_row):
+                candidates.update((row, i) for i in self.keys.get((length, k, key), ()))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for start, i in sorted(candidates):
             item = self.words[i]
@@ -138,6 +161,9 @@ class _Items:
             of = int(np.searchsorted(cuts, start, "right"))
             low = max(int(cuts[of - 1]) if of else 0, start - len(item) // 2)
             part = words[low : min(int(cuts[of]), start + len(item) + len(item) // 2)]
+            # Each edit takes away one word at most.
+            if best.get((of, i), (edits + 1,))[0] == 0 or np.isin(item, part).sum() < len(item) - edits:
+                continue
             distance, end = edit_distance_within(item, part)
             if distance <= edits:
                 last = low + end
