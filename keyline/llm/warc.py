@@ -8,21 +8,46 @@ from any derived record to what was fetched.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.html_blocks import blocks
+from keyline.llm.html_blocks import BLOCK_TAGS
 
 _CRLF = "\r\n"
 
 
-def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+# What a plain-text reader does not see, and tags that end a line.
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript|template|iframe|svg|textarea|select)\b.*?(?:</\1\s*>|$)", re.I | re.S)
+_LINE = re.compile(r"</?(?:{})\b[^>]*>".format("|".join(sorted(BLOCK_TAGS | {"br"}))), re.I)
+_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+_TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
+_LANGUAGE = re.compile(r"<html[^>]*\slang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINK = re.compile(r"<a\s[^>]*?href", re.I)
+
+
+def plain_text(html: str) -> str:
+    """The text of a page, one line for each block, with single spaces."""
+    text = _TAG.sub("", _LINE.sub("\0", re.sub(r"\s+", " ", _HIDDEN.sub("", html).replace("\0", " "))))
+    lines = (" ".join(line.split()) for line in unescape(text).split("\0"))
+    return "\n".join(line for line in lines if line)
+
+
+def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        texts = ["\n".join(text for text, _ in blocks(html, main_only=False)) for html in rows["payload"]]
-        yield rows.assign(plain=texts)
+        pages = [html or "" for html in rows["payload"]]
+        title, language = ([m and m[1] for m in map(pattern.search, pages)] for pattern in (_TITLE, _LANGUAGE))
+        yield rows.assign(
+            payload=pages,
+            plain=[plain_text(p) for p in pages],
+            title=[t and " ".join(unescape(t).split()) for t in title],
+            language=language,
+            links=[str(len(_LINK.findall(p))) for p in pages],
+        )
 
 
 def _record_id(kind: str) -> Column:
@@ -54,17 +79,15 @@ def derive(responses: DataFrame) -> DataFrame:
     whole record as it stands in a file.
     """
     columns = "record_id", "target_uri", "warc_date", "http_headers", "payload"
-    names = ", ".join(f"{c} string" for c in (*columns, "plain"))
-    source = responses.select(*(F.col(c).cast("string") for c in columns)).mapInPandas(_texts, names)
-    source = source.withColumn("payload", F.coalesce("payload", F.lit(""))).withColumn("payload_digest", _digest("payload"))
-    title = F.nullif(F.trim(F.regexp_extract("payload", r"(?i)<title[^>]*>([^<]*)", 1)), F.lit(""))
-    language = F.nullif(F.regexp_extract("payload", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", 1), F.lit(""))
+    names = ", ".join(f"{c} string" for c in (*columns, "plain", "title", "language", "links"))
+    source = responses.select(*(F.col(c).cast("string") for c in columns)).mapInPandas(_read_pages, names)
+    source = source.withColumn("payload_digest", _digest("payload"))
     fields = [
         _field("status", F.nullif(F.regexp_extract("http_headers", r"^HTTP/\S+ (\d+)", 1), F.lit(""))),
         _field("content-type", F.nullif(F.regexp_extract("http_headers", r"(?im)^content-type:[ \t]*([^\r\n]*)", 1), F.lit(""))),
-        _field("title", title),
-        _field("language", language),
-        _field("links", F.regexp_count("payload", F.lit(r"(?i)<a\s[^>]*href"))),
+        _field("title", F.nullif("title", F.lit(""))),
+        _field("language", "language"),
+        _field("links", "links"),
         _field("payload-bytes", F.octet_length("payload")),
         _field("text-characters", F.length("plain")),
     ]
