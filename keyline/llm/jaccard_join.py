@@ -33,6 +33,7 @@ SKETCH_BITS = 20
 _SLICE = 1 << 14
 # Partial sketches added up by one task.
 _SKETCHES_PER_TASK = 256
+# Bits of a small set's bitmap; a larger set has about one for each element.
 PARITY_BITS = 2048
 _FOLDED_BITS = 512
 # Documents of a bucket that one task compares with each other.
@@ -130,20 +131,26 @@ def _parity(tokens: np.ndarray) -> bytes:
 
     Two bitmaps differ in at most as many bits as the sets have elements apart.
     """
-    odd = np.bincount((tokens & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    bits = max(PARITY_BITS, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(bitmaps: pd.Series, bits: int) -> np.ndarray:
+    """Bitmaps of at least ``bits`` bits, folded to that size: one row of words each."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, bits // 64), axis=0) for b in bitmaps])
+
+
 def _close_enough(pairs: DataFrame, percent: int) -> DataFrame:
     """Drop candidate pairs whose bitmaps show that they are too far apart."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if len(rows):
-                x, y = (np.frombuffer(b"".join(rows[c]), np.uint64).reshape(len(rows), -1) for c in ("pa", "pb"))
-                apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-                sizes = (rows["na"] + rows["nb"]).to_numpy()
-                yield rows[(sizes - apart) * (100 + percent) >= 2 * percent * sizes][["a", "b"]]
+            bits = 8 * np.minimum(rows["pa"].map(len), rows["pb"].map(len))
+            for size, part in rows.groupby(bits):
+                apart = np.bitwise_count(_folded(part["pa"], size) ^ _folded(part["pb"], size)).sum(axis=1, dtype=np.int64)
+                sizes = (part["na"] + part["nb"]).to_numpy()
+                yield part[(sizes - apart) * (100 + percent) >= 2 * percent * sizes][["a", "b"]]
 
     return pairs.mapInPandas(keep, "a long, b long")
 
@@ -233,8 +240,8 @@ def _unconnected_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, pe
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            bits = np.frombuffer(b"".join(rows["parity"]), np.uint64).reshape(len(rows), -1, _FOLDED_BITS // 64)
-            yield pd.DataFrame({"doc": rows["doc_id"], "parity": [x.tobytes() for x in np.bitwise_xor.reduce(bits, axis=1)]})
+            if len(rows):
+                yield pd.DataFrame({"doc": rows["doc_id"], "parity": [x.tobytes() for x in _folded(rows["parity"], _FOLDED_BITS)]})
 
     small = sets.where("first is not null").select("doc_id", "parity").mapInPandas(fold, "doc long, parity binary")
     keys = ["token", "low", "high"]
