@@ -100,19 +100,19 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int) -
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_other:
         return base
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    slot = np.concatenate(texts).astype(np.int64)
     # Keep the groups that toxic texts have clearly more often than texts in general.
-    in_toxic = np.bincount(slot[toxic[row]], minlength=1 << SLOT_BITS) / n_toxic
-    in_other = np.bincount(slot[~toxic[row]], minlength=1 << SLOT_BITS) / n_other
+    in_toxic, in_other = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
+    for slots, is_toxic in zip(texts, toxic, strict=True):
+        (in_toxic if is_toxic else in_other)[slots] += 1
+    in_toxic, in_other = in_toxic / n_toxic, in_other / n_other
     noise = np.sqrt((in_other + 1 / n_other) * (1 / n_toxic + 1 / n_other))
     slots = np.flatnonzero((in_toxic - in_other > 6 * noise) & (in_toxic > 2 * in_other))
     if not len(slots):
         return base
-    column = np.full(1 << SLOT_BITS, -1)
-    column[slots] = np.arange(len(slots))
-    column = column[slot]
-    row, column = row[column >= 0], column[column >= 0]
+    column_of = np.full(1 << SLOT_BITS, -1)
+    column_of[slots] = np.arange(len(slots))
+    columns = [c[c >= 0] for c in (column_of[t] for t in texts)]
+    row, column = np.repeat(np.arange(len(texts)), [len(c) for c in columns]), np.concatenate(columns)
     weights, bias = np.zeros(len(slots)), base.bias
     speed, speed_bias = np.zeros(len(slots)), 0.0
     for step in range(steps):
