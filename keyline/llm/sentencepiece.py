@@ -25,8 +25,8 @@ UNIGRAM, MERGES = 1, 2
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Distinct words that a task remembers, and cells of a table of substrings.
-_REMEMBERED = 500_000
-_CELLS = 1 << 21
+_REMEMBERED = 200_000
+_CELLS = 1 << 20
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -67,8 +67,8 @@ def _distinct_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(
     documents: DataFrame,
     labels: DataFrame,
-    max_toxic: int = 3000,
-    max_unlabelled: int = 9000,
+    max_toxic: int = 2000,
+    max_unlabelled: int = 5000,
     prior: float | None = None,
     steps: int = 400,
 ) -> Model:
