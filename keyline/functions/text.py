@@ -23,7 +23,8 @@ SEPARATOR_RUN = "[^A-Za-z0-9_]+"
 def words(text: Column) -> Column:
     """Array of the lower-cased words of ``text``; null text gives null."""
     lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, SEPARATOR_RUN + r"\z", "")
+    # The look-behind lets a match begin only where a run begins, so long runs take linear time.
+    stripped = F.regexp_replace(lowered, "(?<![^A-Za-z0-9_])" + SEPARATOR_RUN + r"\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when((F.length(stripped) == 0) & (F.length(text) > 0), F.array().cast("array<string>"))

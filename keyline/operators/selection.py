@@ -1,10 +1,8 @@
-"""Exact order statistics without a global sort.
+"""Exact order statistics of integer columns without a sort.
 
-``kth_smallest`` finds the value at a given position of a column in sorted
-order.  It narrows a value range with approximate quantiles and exact
-counts, each a distributed aggregate, until the range holds few rows; only
-that last slice reaches the driver.  Each round shrinks the range by roughly
-the quantile sketch's accuracy, so even a trillion rows need a few rounds.
+The range of values is cut into equal buckets, the rows of each bucket are
+counted, and the bucket that holds the wanted position is cut again, until it
+is one value wide.  Only the counts of one round reach the driver.
 """
 
 from __future__ import annotations
@@ -12,36 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUCKETS = 1024
 
-def kth_smallest(df: DataFrame, col: str, k: int, final_rows: int = 50_000, rel_error: float = 1e-3):
-    """The value at 0-based position ``k`` of non-null ``col`` in ascending order."""
-    values = df.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
-    below = 0
-    lo = hi = None
-    spread = 4 * rel_error
-    while True:
-        part = values
-        if lo is not None:
-            part = part.filter((F.col("_v") >= lo) & (F.col("_v") <= hi))
-        n = part.count()
-        if n == 0 or not 0 <= k - below < n:
-            raise ValueError(f"position {k} is outside the column's {below + n} values")
-        if n <= final_rows:
-            ordered = [r[0] for r in part.orderBy("_v").select("_v").collect()]
-            return ordered[k - below]
-        q = (k - below + 0.5) / n
-        a, b = part.approxQuantile("_v", [max(q - spread, 0.0), min(q + spread, 1.0)], rel_error)
-        counts = part.agg(
-            F.sum((F.col("_v") < a).cast("long")).alias("lt"), F.sum((F.col("_v") <= b).cast("long")).alias("le")
-        ).first()
-        if counts["lt"] <= k - below < counts["le"]:
-            if a == b:
-                return a
-            if counts["le"] - counts["lt"] < n:
-                below += counts["lt"]
-                lo, hi = a, b
-                spread = 4 * rel_error
-                continue
-        spread *= 2
-        if spread > 1:
-            raise RuntimeError(f"could not narrow the range around position {k}")
+
+def kth_smallest(df: DataFrame, col: str, k: int) -> int:
+    """The value at 0-based position ``k`` of the non-null integers in ``col``, in ascending order."""
+    values = df.select(F.col(col).cast("long").alias("v")).where("v is not null")
+    found = values.agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count("*").alias("n")).first()
+    if not 0 <= k < found["n"]:
+        raise ValueError(f"position {k} is outside the column's {found['n']} values")
+    low, high = found["low"], found["high"]
+    while low < high:
+        width = -(-(high - low + 1) // BUCKETS)
+        bucket = F.expr(f"(v - {low}L) div {width}L")
+        counts = values.where(F.col("v").between(low, high)).groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        for b, n in counts:
+            if k < n:
+                low, high = low + b * width, min(high, low + (b + 1) * width - 1)
+                break
+            k -= n
+    return low

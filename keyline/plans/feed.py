@@ -19,7 +19,7 @@ from keyline.operators.scans import DEFAULT_WIDTH
 from keyline.operators.selection import kth_smallest
 from keyline.operators.transforms import keep_kinds, route
 from keyline.session import work_path
-from keyline.sinks import write_branches, write_keyed_table
+from keyline.sinks import write_branches, write_keyed_table, write_ordered
 from keyline.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["offset", "seq", "kind", "from_user", "to_user", "ts"]
@@ -137,7 +137,7 @@ def resequence_messages(spark: SparkSession, data_dir: str, output_dir: str | No
     """Release the gap-free run of sequence numbers from 1; written with its position."""
     released = S.resequence(_messages(spark, data_dir), "seq", "offset").select(*MESSAGE_COLUMNS)
     path = output_dir or work_path(spark, "resequenced")
-    write_keyed_table(released.select("seq", "offset", "kind", "from_user", "to_user", "ts"), path, ["seq"])
+    write_ordered(released.select("seq", "offset", "kind", "from_user", "to_user", "ts"), path, "seq")
     return spark.read.parquet(path)
 
 

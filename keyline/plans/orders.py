@@ -99,6 +99,7 @@ def product_count_changes(orders: DataFrame, width: int = DEFAULT_WIDTH) -> Data
 def distinct_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct users per product.
 
+    The sketch skips empty strings, so user ids get a prefix.
     Uses the DataSketches HLL sketch: small groups are kept as an exact list
     of hash coupons, large ones as a 2^lg_config_k register sketch (about
     0.8 % standard error at 14).  Sketches merge partially before the
@@ -107,7 +108,7 @@ def distinct_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return (
         orders.select("user_id", F.explode("products").alias("product"))
         .groupBy("product")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("buyers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "user_id"), lg_config_k)).cast("double").alias("buyers"))
     )
 
 

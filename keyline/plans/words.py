@@ -70,11 +70,11 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
 def distinct_word_estimate(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """One row: ``distinct_words`` (HLL sketch estimate) and exact ``total_words``.
 
-    At ``lg_config_k = 16`` the sketch's standard error is about 0.4 %.
+    The sketch skips empty strings, so words get a prefix.  At ``lg_config_k = 16`` the sketch's standard error is about 0.4 %.
     """
     occ = explode_words(lines)
     return occ.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("double").alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_config_k)).cast("double").alias("distinct_words"),
         F.count(F.lit(1)).alias("total_words"),
     )
 

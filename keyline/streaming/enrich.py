@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from keyline.plans.orders import PAID, apply_discount, attach_profile, match_payments
 from keyline.sources.tables import DISCOUNT_RATES, PAYMENTS, PROFILE_CHANGES, USER_ORDERS
-from keyline.streaming.sinks import latest_snapshot, read_batches, start, write_batch
+from keyline.streaming.sinks import latest_snapshot, newest_batch, read_batches, start, write_batch
 
 PROFILE_LATENESS = timedelta(seconds=3600)
 JOIN_GRACE = timedelta(minutes=1430)
@@ -123,20 +123,32 @@ def start_profile_join(orders: DataFrame, profiles: DataFrame, output: str, stat
     return start(stream, "orders_with_profile", checkpoint, lambda b, i: profile_join_batch(b, i, state, output), trigger=trigger)
 
 
+def _left_waiting(spark: SparkSession, state: str) -> tuple[DataFrame | None, int | None]:
+    """The orders still waiting and the batch that left them, or nothing to flush.
+
+    A flush writes under that batch's number and then empties its snapshot, so
+    that neither a second flush nor a restart emits an order again.
+    """
+    last = newest_batch(spark, f"{state}/waiting", 1 << 62)
+    if last is None:
+        return None, None
+    waiting = latest_snapshot(spark, f"{state}/waiting", USER_ORDERS, last + 1)
+    return (None, None) if waiting.isEmpty() else (waiting, last)
+
+
 def flush_profile_join(spark: SparkSession, state: str, output: str) -> None:
     """At the end of a finite run, join the orders still waiting with the final versions."""
+    waiting, last = _left_waiting(spark, state)
+    if last is None:
+        return
     versions = read_batches(spark, f"{state}/profiles", PROFILE_CHANGES).drop("batch_id")
-    waiting = latest_snapshot(spark, f"{state}/waiting", USER_ORDERS, 1 << 62)
-    _profile_rows(waiting, versions).write.mode("overwrite").parquet(f"{output}_flushed")
+    write_batch(_profile_rows(waiting, versions), f"{output}_flushed", last)
+    write_batch(spark.createDataFrame([], USER_ORDERS), f"{state}/waiting", last)
 
 
 def read_profile_join(spark: SparkSession, output: str) -> DataFrame:
-    rows = read_batches(spark, output, MATCH_SCHEMA).drop("batch_id")
-    try:
-        flushed = spark.read.schema(MATCH_SCHEMA).parquet(f"{output}_flushed")
-    except Exception:
-        return rows
-    return rows.unionByName(flushed)
+    flushed = read_batches(spark, f"{output}_flushed", MATCH_SCHEMA)
+    return read_batches(spark, output, MATCH_SCHEMA).unionByName(flushed).drop("batch_id")
 
 
 # Paid orders ----------------------------------------------------------------
@@ -202,17 +214,16 @@ def start_paid_orders(
 
 def flush_paid_orders(spark: SparkSession, state: str, output: str) -> None:
     """At the end of a finite run, enrich the waiting orders and match them with buffered payments."""
+    waiting, last = _left_waiting(spark, state)
+    if last is None:
+        return
     versions = read_batches(spark, f"{state}/profiles", PROFILE_CHANGES).drop("batch_id")
     discounts = read_batches(spark, f"{state}/discounts", DISCOUNT_RATES).drop("batch_id")
-    waiting = latest_snapshot(spark, f"{state}/waiting", USER_ORDERS, 1 << 62)
     payments = latest_snapshot(spark, f"{state}/payments", PAYMENTS, 1 << 62)
-    _pairs(_enrich(waiting, versions, discounts), payments).write.mode("overwrite").parquet(f"{output}_flushed")
+    write_batch(_pairs(_enrich(waiting, versions, discounts), payments), f"{output}_flushed", last)
+    write_batch(spark.createDataFrame([], USER_ORDERS), f"{state}/waiting", last)
 
 
 def read_paid_orders(spark: SparkSession, output: str) -> DataFrame:
-    rows = read_batches(spark, output, PAID_SCHEMA).drop("batch_id")
-    try:
-        flushed = spark.read.schema(PAID_SCHEMA).parquet(f"{output}_flushed")
-    except Exception:
-        return rows
-    return rows.unionByName(flushed)
+    flushed = read_batches(spark, f"{output}_flushed", PAID_SCHEMA)
+    return read_batches(spark, output, PAID_SCHEMA).unionByName(flushed).drop("batch_id")

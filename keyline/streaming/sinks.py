@@ -9,6 +9,7 @@ snapshots or changelogs next to their output.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -59,13 +60,22 @@ def latest_rows(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
+def newest_batch(spark: SparkSession, path: str, before: int) -> int | None:
+    """The greatest batch ``< before`` that wrote to ``path``, also if it wrote no rows."""
+    files = read_batches(spark, path, T.StructType([])).inputFiles()
+    found = {int(m[1]) for m in (re.search(rf"/{BATCH}=(\d+)/", f) for f in files) if m}
+    return max((b for b in found if b < before), default=None)
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
-    """The rows of the newest snapshot written by a batch ``< before`` (empty if none)."""
-    df = read_batches(spark, path, schema, before)
-    last = df.agg(F.max(BATCH).alias("b")).first()["b"]
+    """The rows of the newest snapshot written by a batch ``< before`` (empty if none).
+
+    A snapshot without rows counts: the state was emptied by that batch.
+    """
+    last = newest_batch(spark, path, before)
     if last is None:
         return spark.createDataFrame([], schema)
-    return df.filter(F.col(BATCH) == last).drop(BATCH)
+    return spark.read.schema(schema).parquet(batch_path(path, last))
 
 
 def start(

@@ -92,7 +92,7 @@ def test_kth_smallest_narrows_without_collecting_everything(spark):
     df = spark.range(0, 200_000).withColumn("v", (F.col("id") * 7919) % 200_003)
     values = sorted(r.v for r in df.select("v").collect())
     for k in (0, 1234, 100_000, 199_999):
-        assert kth_smallest(df, "v", k, final_rows=2_000) == values[k]
+        assert kth_smallest(df, "v", k) == values[k]
 
 
 @pytest.mark.parametrize("width", [1, 9])
