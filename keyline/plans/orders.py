@@ -343,6 +343,26 @@ def paid_orders(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def discount_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What paid orders were worth before and after their discount, per UTC day and profile.
+
+    An order id counts once: the paid row of the lowest order and payment offsets.
+    """
+    inputs = _inputs(spark, data_dir)
+    once = (
+        paid_order_rows(*inputs)
+        .groupBy("order_id")
+        .agg(F.min(F.struct("order_offset", "payment_offset", "profile", "amount")).alias("paid"))
+        .select("paid.*")
+    )
+    sent = inputs[0].select(
+        F.col("offset").alias("order_offset"), F.to_date("ts").alias("day"), F.col("amount").alias("gross")
+    )
+    return once.join(sent, "order_offset").groupBy("day", "profile").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("gross").alias("gross_amount"), F.sum("amount").alias("net_amount")
+    )
+
+
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounted orders with no PAID payment within five minutes."""
     orders, profiles, discounts, payments = _inputs(spark, data_dir)

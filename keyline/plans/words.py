@@ -90,6 +90,15 @@ def word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return spark.read.parquet(path)
 
 
+def word_count_by_producer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count every producer's words; lines without a record key form one group of their own."""
+    words_of = explode_words(read_table(spark, data_dir, "text_lines"), ("key",)).withColumnRenamed("key", "producer")
+    counts = words_of.groupBy("producer", "word").agg(F.count(F.lit(1)).alias("count"))
+    path = output_dir or work_path(spark, "word_count_by_producer")
+    write_keyed_table(counts, path, ["producer", "word"])
+    return spark.read.parquet(path)
+
+
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog of the word-count table: a word's running count after each occurrence."""
     return word_changelog(read_table(spark, data_dir, "text_lines"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from keyline.functions.text import words
 from keyline.operators.selection import kth_smallest
+from keyline.plans import orders as plans_orders
+from keyline.plans import words as plans_words
 from keyline.plans.orders import distinct_buyers
 from keyline.plans.records import decode_records
 from keyline.sinks import write_ordered
@@ -87,3 +89,18 @@ def test_ordered_files(spark, tmp_path):
     path = write_ordered(spark.range(10_000).orderBy(F.rand(1)), str(tmp_path / "t"), "id")
     files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
     assert [r.id for f in files for r in spark.read.parquet(f"{path}/{f}").collect()] == list(range(10_000))
+
+
+def test_producer_counts_add_up_to_the_word_count(spark, sf0001):
+    by_producer = plans_words.word_count_by_producer(spark, sf0001)
+    total = by_producer.groupBy("word").agg(F.sum("count").alias("count"))
+    expected = plans_words.word_count(spark, sf0001)
+    assert total.exceptAll(expected).count() == expected.exceptAll(total).count() == 0
+    assert by_producer.where("producer is null").count() > 0 and by_producer.where("producer = ''").count() > 0
+
+
+def test_discount_cost_covers_every_paid_order(spark, sf0001):
+    rows = plans_orders.discount_cost_by_day(spark, sf0001).collect()
+    factors = {r.key: r.factor for r in plans_orders.discount_table(spark, sf0001).collect()}
+    assert sum(r.order_count for r in rows) == plans_orders.paid_orders(spark, sf0001).select("order_id").distinct().count() > 0
+    assert all(r.net_amount == pytest.approx(r.gross_amount * factors[r.profile]) for r in rows)
