@@ -226,24 +226,26 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     every occurrence goes.  Returns ``doc_id``, ``kept`` (the bytes left),
     ``n_bytes``, ``n_removed`` and ``n_spans``, the number of separate cuts.
     """
+    # Counts are stored before they are joined: Spark splits the hot keys of a join only if its
+    # sides come straight from a shuffle.
     runs = stored(_runs(documents, length), "runs")
-    keys = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    keys = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-keys")
     again = stored(split_by(runs, "key", keys)[0].join(keys, "key", "left_semi"), "repeated-runs")
-    whole = again.groupBy("one", "two", "uses").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    whole = stored(again.groupBy("one", "two", "uses").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "equal-runs")
     settled = again.join(whole, ["one", "two", "uses"], "left_semi").select("doc_id", "start", "uses")
     # A passage of a run that is unique as a whole can recur inside any run of its key, so of
     # the settled runs one copy each takes part in the sorting.
-    open_keys = again.join(whole, ["one", "two", "uses"], "left_anti").select("key").distinct()
+    open_keys = stored(again.join(whole, ["one", "two", "uses"], "left_anti").select("key").distinct(), "open-keys")
     one_each = stored(
         again.groupBy("key", "one", "two", "uses")
         .agg(F.min(F.struct("doc_id", "start", "before", "after", "early")).alias("first"))
-        .join(open_keys, "key", "left_semi")
         .select("key", "uses", "first.*"),
         "distinct-runs",
-    )
+    ).join(open_keys, "key", "left_semi")
     # Of these, only passages whose whole side stands beside the same letter group elsewhere.
     for side in ("before", "after"):
-        met = one_each.groupBy("key", side).agg(F.count("*").alias("n")).where("n > 1").select("key", side, F.lit(True).alias(f"met_{side}"))
+        met = one_each.groupBy("key", side).agg(F.count("*").alias("n")).where("n > 1")
+        met = stored(met.select("key", side, F.lit(True).alias(f"met_{side}")), f"met-{side}")
         one_each = one_each.join(met, ["key", side], "left")
     begin = F.when(F.col("met_before"), F.lit(0)).otherwise(F.col("early"))
     end = F.when(F.col("met_after"), F.col("uses")).otherwise(F.col("early"))
