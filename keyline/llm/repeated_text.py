@@ -24,8 +24,8 @@ from keyline.llm.tables import split_by, stored
 from keyline.llm.wordhash import mix
 
 GROUP_BYTES = 64
-# Suffixes hashed together; positions within must fit 20 bits.
-_PIECE = 1 << 19
+# Suffixes hashed together, which bounds a task's arrays; positions within must fit 20 bits.
+_PIECE = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SMALL = 4096
@@ -190,10 +190,9 @@ def _repeated_suffixes(documents: DataFrame, runs: DataFrame, length: int) -> Da
     listed = texts.join(wanted, "doc_id").mapInPandas(suffixes, "lead long, rest long, doc_id long, start long")
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
-        if not rows:
+        bucket = pd.concat([pd.DataFrame(columns=columns, dtype=np.int64), *batches], ignore_index=True)
+        if not len(bucket):
             return
-        bucket = pd.concat(rows, ignore_index=True)
         tokens = bucket[["lead", "rest"]].to_numpy().T
         order = multikey_quicksort(tokens)
         same = (tokens[:, order[1:]] == tokens[:, order[:-1]]).all(axis=0)
