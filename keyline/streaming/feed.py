@@ -9,7 +9,7 @@ the previous batch.  State lives next to the output as versioned folders:
 * a snapshot ``state/<name>/batch_id=N`` written by batch ``N`` and read by
   batch ``N + 1`` (next expected number, held messages), or
 * a changelog of per-batch changes, read as its latest row per key (edges
-  of the follower graph).
+  of the follower graph) and compacted every few batches.
 
 Batch ``N`` only reads state of batches ``< N`` and overwrites its own
 folders, so a batch replayed after a failure or restart gives the same
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from keyline.operators import membership as M
 from keyline.operators import sequencing as S
 from keyline.sources.tables import FEED_MESSAGES
-from keyline.streaming.sinks import latest_rows, latest_snapshot, read_batches, start, write_batch
+from keyline.streaming.sinks import compact_state, latest_rows, latest_snapshot, read_batches, read_state, start, write_batch
 
 NEXT_SCHEMA = T.StructType([T.StructField("next", T.LongType())])
 ARRIVED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("offset", T.LongType())])
@@ -53,7 +53,8 @@ DELIVERY_SCHEMA = T.StructType(
     + [FEED_MESSAGES[c] for c in ("seq", "kind", "from_user", "to_user", "ts")]
 )
 
-# Order of the follow state carried in from earlier batches: before any offset.
+# Added to the offsets of follows carried in from earlier batches: they come before any
+# offset of the batch, and the followers of one user stay spread over many order values.
 CARRIED_IN = -(1 << 62)
 
 
@@ -134,8 +135,15 @@ def _edge_changes(batch: DataFrame) -> DataFrame:
 
 def _edges_before(spark: SparkSession, state: str, batch_id: int, followees: DataFrame) -> DataFrame:
     """Current state of the edges of ``followees`` as left by earlier batches."""
-    log = read_batches(spark, f"{state}/edges", EDGE_SCHEMA, batch_id).join(followees, "followee", "left_semi")
-    return latest_rows(log, ["followee", "follower"])
+    log = read_state(spark, f"{state}/edges", EDGE_SCHEMA, batch_id, f"{state}/edges-compacted")
+    return latest_rows(log.join(followees, "followee", "left_semi"), ["followee", "follower"])
+
+
+def _save_edges(changes: DataFrame, state: str, batch_id: int) -> None:
+    write_batch(changes, f"{state}/edges", batch_id)
+    compact_state(
+        changes.sparkSession, f"{state}/edges", EDGE_SCHEMA, batch_id, f"{state}/edges-compacted", ["followee", "follower"], F.col("is_follow")
+    )
 
 
 def follower_table_batch(batch: DataFrame, batch_id: int, state: str, output: str) -> None:
@@ -149,7 +157,7 @@ def follower_table_batch(batch: DataFrame, batch_id: int, state: str, output: st
         F.array_sort(F.collect_list(F.when(F.col("is_follow"), F.col("follower")))).alias("followers")
     ).withColumn("follower_count", F.size("followers").cast("bigint"))
     write_batch(table, output, batch_id)
-    write_batch(changes, f"{state}/edges", batch_id)
+    _save_edges(changes, state, batch_id)
 
 
 def start_follower_table(messages: DataFrame, output: str, state: str, checkpoint: str, trigger: dict | None = None):
@@ -169,7 +177,7 @@ def deliver_batch(batch: DataFrame, batch_id: int, state: str, output: str) -> N
     authors = msgs.filter(F.col("kind") == M.UPDATE).select(F.col("from_user").alias("followee"))
     members = _edges_before(spark, state, batch_id, authors.unionByName(changes.select("followee")).distinct())
     carried = members.filter("is_follow").select(
-        F.lit(CARRIED_IN).cast("bigint").alias("offset"),
+        (F.col("offset") + F.lit(CARRIED_IN)).alias("offset"),
         F.lit(None).cast("bigint").alias("seq"),
         F.lit(M.FOLLOW).alias("kind"),
         F.col("follower").alias("from_user"),
@@ -178,9 +186,9 @@ def deliver_batch(batch: DataFrame, batch_id: int, state: str, output: str) -> N
     )
     from keyline.plans.feed import deliveries
 
-    out = deliveries(carried.unionByName(msgs), "offset").filter(F.col("offset") != CARRIED_IN)
+    out = deliveries(carried.unionByName(msgs), "offset").filter(F.col("offset") > CARRIED_IN // 2)
     write_batch(out.select(*DELIVERY_SCHEMA.fieldNames()), output, batch_id)
-    write_batch(changes, f"{state}/edges", batch_id)
+    _save_edges(changes, state, batch_id)
 
 
 def start_delivery(messages: DataFrame, output: str, state: str, checkpoint: str, trigger: dict | None = None):

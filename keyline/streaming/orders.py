@@ -102,11 +102,11 @@ def windowed_counts_batch(
     record: the clock left by earlier batches, then the running maximum
     inside this batch in offset order.  A record whose window ended more
     than the grace period before its stream time is dropped; windows past
-    their grace are never read again (their state is final).
+    their grace leave the state when it is next compacted.
     """
     from keyline.operators.scans import running_max_before
     from keyline.plans.orders import windowed_product_counts
-    from keyline.streaming.sinks import latest_snapshot, write_batch
+    from keyline.streaming.sinks import compact_state, latest_snapshot, read_state, write_batch
 
     spark = batch.sparkSession
     clock = latest_snapshot(spark, f"{state}/clock", CLOCK_SCHEMA, batch_id).first()
@@ -117,7 +117,7 @@ def windowed_counts_batch(
     window_end = (F.floor(F.unix_micros("ts") / F.lit(duration_seconds * 1_000_000)) + 1) * F.lit(duration_seconds * 1_000_000)
     on_time = stream_time.isNull() | (window_end + F.lit(grace_seconds * 1_000_000) > F.unix_micros(stream_time))
     fresh = windowed_product_counts(timed.filter(on_time), f"{duration_seconds} seconds")
-    earlier = read_batches(spark, output, WINDOW_SCHEMA, batch_id).join(
+    earlier = read_state(spark, output, WINDOW_SCHEMA, batch_id, f"{state}/windows").join(
         fresh.select("key", "window_start"), ["key", "window_start"], "left_semi"
     )
     previous = latest_rows(earlier, ["key", "window_start"]).select(
@@ -129,6 +129,8 @@ def windowed_counts_batch(
     write_batch(updated, output, batch_id)
     newest = batch.agg(F.max("ts").alias("m")).first()["m"]
     latest = max([t for t in (before, newest) if t is not None], default=None)
+    is_open = F.lit(True) if latest is None else F.col("window_end") + F.expr(f"interval {grace_seconds} seconds") > F.lit(latest)
+    compact_state(spark, output, WINDOW_SCHEMA, batch_id, f"{state}/windows", ["key", "window_start"], is_open)
     write_batch(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{state}/clock", batch_id)
 
 

@@ -13,11 +13,13 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+# Batches after which a changelog that serves as state is compacted.
+COMPACT_EVERY = 8
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -60,6 +62,29 @@ def latest_rows(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
+def read_state(spark: SparkSession, path: str, schema: T.StructType, before: int, compacted: str, base_before: int | None = None) -> DataFrame:
+    """The changelog at ``path`` as left by batches ``< before``, from its newest compacted form on.
+
+    Only that form and the batches since are read, at most ``COMPACT_EVERY``.
+    """
+    log = read_batches(spark, path, schema, before)
+    last = newest_batch(spark, compacted, before if base_before is None else base_before)
+    if last is None:
+        return log
+    base = spark.read.schema(schema).parquet(batch_path(compacted, last)).withColumn(BATCH, F.lit(last).cast("bigint"))
+    return log.filter(F.col(BATCH) > last).unionByName(base)
+
+
+def compact_state(
+    spark: SparkSession, path: str, schema: T.StructType, batch_id: int, compacted: str, keys: Sequence[str], keep: Column
+) -> None:
+    """Every few batches, write the latest row per key to ``compacted``, without rows that fail ``keep``."""
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        # A repeated batch must not read the compacted form that its first attempt wrote.
+        log = read_state(spark, path, schema, batch_id + 1, compacted, base_before=batch_id)
+        write_batch(latest_rows(log, keys).filter(keep), compacted, batch_id)
+
+
 def newest_batch(spark: SparkSession, path: str, before: int) -> int | None:
     """The greatest batch ``< before`` that wrote to ``path``, also if it wrote no rows."""
     files = read_batches(spark, path, T.StructType([])).inputFiles()
@@ -96,7 +121,16 @@ def start(
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if batch_function is not None:
-        return writer.foreachBatch(batch_function).start()
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            # Batch functions use the batch several times; the source is read once.
+            batch.persist()
+            try:
+                batch_function(batch, batch_id)
+            finally:
+                batch.unpersist()
+
+        return writer.foreachBatch(run).start()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.format("parquet").start(sink_path)
