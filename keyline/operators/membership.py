@@ -66,6 +66,46 @@ def follower_sets(messages: DataFrame, order: str = "offset") -> DataFrame:
     )
 
 
+def compacted_follower_log(messages: DataFrame, order: str = "offset") -> DataFrame:
+    """The last changelog record of every followee: its follower set and the event behind it.
+
+    The columns of ``follower_sets`` plus the order column.  An empty set is
+    a value, so its followee stays.
+    """
+    return _sets_with_position(_last_edge_events(messages, order), order)
+
+
+def restore_follower_log(compacted: DataFrame, later: DataFrame, order: str = "offset") -> DataFrame:
+    """Apply later messages to a compacted follower log.
+
+    Only the sets of followees that the later messages touch are opened and
+    built again; all others are taken over as they are.
+    """
+    changes = _last_edge_events(later, order)
+    touched = changes.select("followee").distinct()
+    members = compacted.join(touched, "followee", "left_semi").select(
+        "followee", F.explode("followers").alias("follower"), F.lit(True).alias("member"), order
+    )
+    unchanged = members.join(changes, ["followee", "follower"], "left_anti")
+    rebuilt = _sets_with_position(unchanged.unionByName(changes), order)
+    return compacted.join(touched, "followee", "left_anti").select(rebuilt.columns).unionByName(rebuilt)
+
+
+def _last_edge_events(messages: DataFrame, order: str) -> DataFrame:
+    return edge_events(messages, order).groupBy("followee", "follower").agg(
+        F.max_by("is_follow", order).alias("member"), F.max(order).alias(order)
+    )
+
+
+def _sets_with_position(edges: DataFrame, order: str) -> DataFrame:
+    members = F.collect_list(F.when(F.col("member"), F.col("follower")))
+    return (
+        edges.groupBy("followee")
+        .agg(F.max(order).alias(order), F.array_sort(members).alias("followers"))
+        .withColumn("follower_count", F.size("followers").cast("bigint"))
+    )
+
+
 def follower_count_changes(messages: DataFrame, order: str = "offset", width: int = DEFAULT_WIDTH) -> DataFrame:
     """After each follow/unfollow event, the size of the followee's set.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import membership as M
+from keyline.operators.influence import influence
 from keyline.operators import sequencing as S
 from keyline.operators.scans import DEFAULT_WIDTH
 from keyline.operators.selection import kth_smallest
@@ -79,6 +80,36 @@ def follower_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(path)
 
 
+def follower_table_compaction(
+    spark: SparkSession, data_dir: str, cut: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Compact the follower table's changelog, and bring it up to date as after a restart.
+
+    The messages up to ``cut`` (by default the middle arrival position) are
+    compacted and written with the offset they cover.  The table is restored
+    from there, and only the messages after that offset are applied.
+    """
+    messages = _messages(spark, data_dir)
+    path = output_dir or work_path(spark, "follower_log")
+    if cut is None:
+        total = messages.count()
+        cut = kth_smallest(messages, "offset", total // 2) if total else 0
+    covered = M.compacted_follower_log(messages.filter(F.col("offset") <= cut)).withColumn("covers", F.lit(cut).cast("bigint"))
+    write_keyed_table(covered, f"{path}/compacted", ["followee"])
+    saved = spark.read.parquet(f"{path}/compacted").drop("covers")
+    restored = M.restore_follower_log(saved, messages.filter(F.col("offset") > cut))
+    write_keyed_table(restored, f"{path}/restored", ["followee"])
+    return spark.read.parquet(f"{path}/restored").select("followee", "offset", "followers", "follower_count")
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's influence in the final follower graph, with the links to and from the user."""
+    links = M.edge_events(_messages(spark, data_dir)).groupBy("follower", "followee").agg(
+        F.max_by("is_follow", "offset").alias("member")
+    )
+    return influence(links.filter("member").select("follower", "followee"))
+
+
 def followers_as_of(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
     """The follower table as it stood at an arrival position.
 

@@ -45,6 +45,18 @@ SELECT lower(substring(key, 1, 1)) AS letter, sum(len(products)) AS product_coun
 WHERE key IS NOT NULL GROUP BY 1 HAVING sum(len(products)) > 0
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH basket AS (
+  SELECT DISTINCT order_id, product FROM (SELECT order_id, unnest(products) AS product FROM user_orders) WHERE product IS NOT NULL
+), pairs AS (
+  SELECT a.product, b.product AS other_product, count(*) AS order_count
+  FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product <> b.product GROUP BY 1, 2
+)
+SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY order_count DESC, other_product) AS INTEGER) AS rank,
+       other_product, order_count
+FROM pairs QUALIFY rank <= 10
+"""
+
 _WINDOW_START = "to_timestamp(floor(epoch_us(ts) / 10000000) * 10)"
 
 PRODUCTS_PER_USER_10S_SQL = f"""
@@ -214,6 +226,13 @@ FROM last GROUP BY followee
 
 FOLLOWER_TABLE_SQL = _EDGES + _FOLLOWER_SETS
 
+FOLLOWER_TABLE_COMPACTION_SQL = f"""
+SELECT followee, (SELECT max("offset") FROM feed_messages m WHERE m.to_user = t.followee
+                  AND m.from_user IS NOT NULL AND m.kind IN ('Follow', 'Unfollow')) AS "offset",
+       followers, follower_count
+FROM ({FOLLOWER_TABLE_SQL}) t
+"""
+
 FOLLOWERS_AS_OF_SQL = (
     _EDGES.replace(
         "AND to_user IS NOT NULL",
@@ -369,6 +388,7 @@ ORACLES: dict[str, str] = {
     "paid_payments": PAID_PAYMENTS_SQL,
     "orders_by_order_id": ORDERS_BY_ORDER_ID_SQL,
     "product_count_changelog": PRODUCT_COUNT_CHANGELOG_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "latest_profiles": LATEST_PROFILES_SQL,
     "discount_table": DISCOUNT_TABLE_SQL,
     "compact_changelog": COMPACT_CHANGELOG_SQL,
@@ -384,6 +404,7 @@ ORACLES: dict[str, str] = {
     "follow_unfollow_events": FOLLOW_UNFOLLOW_EVENTS_SQL,
     "messages_by_sender": MESSAGES_BY_SENDER_SQL,
     "follower_table": FOLLOWER_TABLE_SQL,
+    "follower_table_compaction": FOLLOWER_TABLE_COMPACTION_SQL,
     "followers_as_of": FOLLOWERS_AS_OF_SQL,
     "follower_count_changelog": FOLLOWER_COUNT_CHANGELOG_SQL,
     "deliver_feed": DELIVER_FEED_SQL,

@@ -10,7 +10,7 @@ orders, written to an output topic keyed by order id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.text import first_letter
@@ -112,6 +112,35 @@ def distinct_buyers(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def bought_together(orders: DataFrame, top: int = 10) -> DataFrame:
+    """Per product, the ``top`` others most often bought in the same order.
+
+    An order is a distinct ``order_id`` with the products of all its rows;
+    null products are ignored.  Each pair is counted once, in one direction,
+    and turned around after the count.  Ties go to the smaller product.
+    """
+    basket = orders.select("order_id", F.explode("products").alias("product")).filter("product is not null").distinct()
+    other = basket.select("order_id", F.col("product").alias("other_product"))
+    pairs = (
+        basket.join(other, "order_id")
+        .filter(F.col("product") < F.col("other_product"))
+        .groupBy("product", "other_product")
+        .agg(F.count("*").alias("order_count"))
+    )
+    # One pass over the counts gives both directions of each pair.
+    both = F.array(
+        F.struct("product", "other_product"), F.struct(F.col("other_product").alias("product"), F.col("product").alias("other_product"))
+    )
+    ranked = Window.partitionBy("product").orderBy(F.desc("order_count"), "other_product")
+    return (
+        pairs.select(F.explode(both).alias("pair"), "order_count")
+        .select("pair.*", "order_count")
+        .withColumn("rank", F.row_number().over(ranked))
+        .filter(F.col("rank") <= top)
+        .select("product", "rank", "other_product", "order_count")
+    )
+
+
 def profile_table(profiles: DataFrame) -> DataFrame:
     """Latest profile of every user; deleted users left out."""
     return latest_table(profiles, "key", "profile").select("key", "profile", "offset", "ts")
@@ -266,6 +295,11 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_buyers(read_table(spark, data_dir, "user_orders"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought with each product."""
+    return bought_together(read_table(spark, data_dir, "user_orders"))
+
+
 def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile changelog read as a table."""
     return profile_table(read_table(spark, data_dir, "profile_changes"))

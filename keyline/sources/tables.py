@@ -83,6 +83,11 @@ RAW_RECORDS = T.StructType(
     ]
 )
 
+# Records of topics with many partitions that refer to each other.
+WIRE_RECORDS = T.StructType(
+    [T.StructField("partition_id", T.LongType()) if f.name == "partition_id" else f for f in RAW_RECORDS.fields]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "feed_messages": FEED_MESSAGES,
     "text_lines": TEXT_LINES,
@@ -91,6 +96,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "profile_changes": PROFILE_CHANGES,
     "discount_rates": DISCOUNT_RATES,
     "raw_records": RAW_RECORDS,
+    "wire_records": WIRE_RECORDS,
 }
 
 

@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 
 from keyline.operators import membership as M
 from keyline.operators import sequencing as S
+from keyline.plans.records import MESSAGES, decode_records
 from keyline.sources.tables import FEED_MESSAGES
-from keyline.streaming.sinks import compact_state, latest_rows, latest_snapshot, read_batches, read_state, start, write_batch
+from keyline.streaming.sinks import batch_path, compact_state, latest_rows, latest_snapshot, read_batches, read_state, start, write_batch
 
 NEXT_SCHEMA = T.StructType([T.StructField("next", T.LongType())])
 ARRIVED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("offset", T.LongType())])
@@ -45,6 +46,10 @@ TABLE_SCHEMA = T.StructType(
     ]
 )
 RELEASED_SCHEMA = T.StructType([FEED_MESSAGES[c] for c in ("seq", "offset", "kind", "from_user", "to_user", "ts")])
+STARTS_SCHEMA = T.StructType([T.StructField("partition_id", T.LongType()), T.StructField("start", T.LongType())])
+PARTITION_SCHEMA = T.StructType(
+    [T.StructField("partition_id", T.LongType())] + [FEED_MESSAGES[c] for c in ("seq", "offset", "kind", "from_user", "to_user", "ts")]
+)
 LABEL_SCHEMA = T.StructType(
     [T.StructField("offset", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("status", T.StringType())]
 )
@@ -75,7 +80,8 @@ def resequence_batch(batch: DataFrame, batch_id: int, state: str, output: str, s
     # Held rows arrived before this batch, so they win as first arrivals.
     firsts = S.first_arrivals(held.unionByName(fresh), "seq", "offset")
     gap = S.first_missing(firsts, "seq", expected).first()["gap"]
-    write_batch(firsts.filter(F.col("seq") < gap).select(*RELEASED_SCHEMA.fieldNames()), output, batch_id)
+    released = firsts.filter(F.col("seq") < gap).select(*RELEASED_SCHEMA.fieldNames())
+    write_batch(released.repartitionByRange("seq").sortWithinPartitions("seq"), output, batch_id)
     write_batch(firsts.filter(F.col("seq") > gap), f"{state}/held", batch_id)
     write_batch(spark.createDataFrame([(int(gap),)], NEXT_SCHEMA), f"{state}/next", batch_id)
 
@@ -85,6 +91,48 @@ def start_resequencer(messages: DataFrame, output: str, state: str, checkpoint:
     return start(messages, "resequence", checkpoint, lambda b, i: resequence_batch(b, i, state, output), trigger=trigger)
 
 
+# Resequencer of many sequences ------------------------------------------------
+
+
+def resequence_partitions_batch(batch: DataFrame, batch_id: int, state: str, output: str, start_at: int = 1) -> None:
+    """Release each partition's next gap-free run from its held messages plus this micro-batch.
+
+    ``batch`` holds undecoded message records.  The state keeps each
+    partition's next number and its early messages.
+    """
+    spark = batch.sparkSession
+    known = latest_snapshot(spark, f"{state}/next", STARTS_SCHEMA, batch_id)
+    held = latest_snapshot(spark, f"{state}/held", PARTITION_SCHEMA, batch_id)
+    columns = PARTITION_SCHEMA.fieldNames()
+    fresh = decode_records(batch.filter(F.col("topic") == MESSAGES)).filter(F.col("seq").isNotNull()).select(columns)
+    new = fresh.select("partition_id").distinct().join(known, "partition_id", "left_anti")
+    starts = known.unionByName(new.withColumn("start", F.lit(start_at).cast("bigint")))
+    due = fresh.join(starts, "partition_id").filter(F.col("seq") >= F.col("start")).select(columns)
+    firsts = S.first_arrivals_per(held.unionByName(due), "partition_id").persist()
+    try:
+        gaps = S.first_missing_per(firsts, starts, "partition_id")
+        write_batch(gaps.withColumnRenamed("gap", "start"), f"{state}/next", batch_id)
+        gaps = spark.read.schema(STARTS_SCHEMA).parquet(batch_path(f"{state}/next", batch_id))
+        judged = firsts.join(gaps, "partition_id")
+        released = judged.filter(F.col("seq") < F.col("start")).select(columns)
+        in_order = released.repartitionByRange("partition_id", "seq").sortWithinPartitions("partition_id", "seq")
+        write_batch(in_order, output, batch_id)
+        write_batch(judged.filter(F.col("seq") > F.col("start")).select(columns), f"{state}/held", batch_id)
+    finally:
+        firsts.unpersist()
+
+
+def start_partition_resequencer(records: DataFrame, output: str, state: str, checkpoint: str, trigger: dict | None = None):
+    """Emit each partition's messages in gap-free order; a gap in one never holds up another."""
+    return start(
+        records, "resequence_partitions", checkpoint, lambda b, i: resequence_partitions_batch(b, i, state, output), trigger=trigger
+    )
+
+
+def read_released_partitions(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, output, PARTITION_SCHEMA).drop("batch_id")
+
+
 def read_released(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output, RELEASED_SCHEMA).drop("batch_id")
 

@@ -20,6 +20,7 @@ JOBS = {
     "paid_payments": orders.paid_payments,
     "orders_by_order_id": orders.orders_by_order_id,
     "product_count_changelog": orders.product_count_changelog,
+    "products_bought_together": orders.products_bought_together,
     "latest_profiles": orders.latest_profiles,
     "discount_table": orders.discount_table,
     "compact_changelog": orders.compact_changelog,
@@ -35,6 +36,7 @@ JOBS = {
     "follow_unfollow_events": feed.follow_unfollow_events,
     "messages_by_sender": feed.messages_by_sender,
     "follower_table": feed.follower_table,
+    "follower_table_compaction": feed.follower_table_compaction,
     "followers_as_of": feed.followers_as_of,
     "follower_count_changelog": feed.follower_count_changelog,
     "deliver_feed": feed.deliver_feed,
