@@ -3,7 +3,8 @@
 Vectors lie in lists around centroids.  A vector near the border of several
 lists is in each of them, a list that is too long is split, and a query walks a
 graph over the centroids and reads the lists whose distance is within a ratio
-of the nearest one.
+of the nearest one.  The nearest list is read first; its k-th best score is a
+bound that candidates of the other lists must reach.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ class CentroidGraph:
         self.entry = int(apart.sum(1).argmin())
 
     def lists(self, query: np.ndarray) -> list[int]:
-        """The lists whose centroid is at most ``ratio`` times as far as the nearest one found."""
+        """The lists whose centroid is at most ``ratio`` times as far as the nearest one found, nearest first."""
         first = float(np.linalg.norm(self.centroids[self.entry] - query))
         known, heap, best = {self.entry: first}, [(first, self.entry)], first
         while heap:
@@ -90,7 +91,7 @@ class CentroidGraph:
                 best = min(best, *away)
                 for item in zip(away, new, strict=True):
                     heapq.heappush(heap, item)
-        return [n for n, distance in known.items() if distance <= self.ratio * best]
+        return sorted((n for n, distance in known.items() if distance <= self.ratio * best), key=known.get)
 
 
 def nearest(
@@ -125,7 +126,7 @@ def nearest(
             if len(rows):
                 apart = _apart(_on_sphere(rows["embedding"], largest), shared.value)
                 row, lists = np.nonzero(apart <= border * apart.min(1)[:, None])
-                yield rows.iloc[row].assign(list=lists)
+                yield rows.iloc[row].assign(list=lists, place=0)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         graph = CentroidGraph(shared.value, ratio)
@@ -133,21 +134,14 @@ def nearest(
             if not len(rows):
                 continue
             found = [graph.lists(q) for q in _on_sphere(rows["embedding"], None)]
-            yield rows.assign(list=found).explode("list").dropna(subset="list").astype({"list": "int64"})
-
-    of = "vec_id long, embedding array<float>, list int"
-    blocks = {}
-    for name, side, function, size in (("v", valid, post, BLOCK_VECTORS), ("q", asked, route, BLOCK_QUERIES)):
-        listed = stored(side.select("vec_id", F.col("embedding").cast("array<float>")).mapInPandas(function, of), "lists")
-        counts = listed.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-        blocks[name] = listed, F.broadcast(counts)  # a row per list, MAX_LISTS at most
-    (posted, sizes), (routed, asks) = blocks["v"], blocks["q"]
-    # Every block of a list's vectors meets every block of its queries.
-    each = posted.join(sizes, "list").join(asks, "list").select(
-        "list", F.pmod(F.xxhash64("vec_id"), "v").alias("v"), F.explode(F.sequence(F.lit(0), F.col("q") - 1)).alias("q"), F.lit(1).alias("side"), "vec_id", "embedding"
-    )
-    ask = routed.join(sizes, "list").join(asks, "list").select(
-        "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("v").cast("long") - 1)).alias("v"), F.pmod(F.xxhash64("vec_id"), "q").cast("int").alias("q"), F.lit(0).alias("side"), "vec_id", "embedding"
+            places = [list(range(len(lists))) for lists in found]
+            each = rows.assign(list=found, place=places).explode(["list", "place"]).dropna(subset="list")
+            yield each.astype({"list": "int64", "place": "int64"})
+
+    of = "vec_id long, embedding array<float>, list int, place int"
+    posted, routed = (
+        stored(side.select("vec_id", F.col("embedding").cast("array<float>")).mapInPandas(function, of), "lists")
+        for side, function in ((valid, post), (asked, route))
     )
     keys = ["list", "v", "q"]
 
@@ -168,19 +162,37 @@ def nearest(
                 scores[q_ids[:, None] == v_ids[None, :]] = -np.inf
                 top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 best = np.take_along_axis(scores, top, 1)
-                keep = best > -np.inf
+                keep = (best > -np.inf) & (best >= rows["bound"].to_numpy()[is_query][:, None])
                 yield pd.DataFrame(
                     {"query_id": np.repeat(q_ids, keep.sum(1)), "vec_id": v_ids[top[keep]], "score": best[keep]}
                 )
 
-    found = (
-        each.unionByName(ask)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInPandas(compare, "query_id long, vec_id long, score double")
-        .distinct()
-    )
+    def compared(routed: DataFrame) -> DataFrame:
+        """The best ``k`` of every block of a list for its queries, from each query's ``bound`` on."""
+
+        def blocks(listed: DataFrame, size: int, name: str) -> DataFrame:
+            counts = listed.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+            return F.broadcast(counts)  # a row per list, MAX_LISTS at most
+
+        sizes, asks = blocks(posted, BLOCK_VECTORS, "vs"), blocks(routed, BLOCK_QUERIES, "qs")
+        # Every block of a list's vectors meets every block of its queries.
+        own, every = (lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
+        of_vectors = posted.join(sizes, "list").join(asks, "list").select(
+            "list", own("vs").alias("v"), every("qs").alias("q"), F.lit(1).alias("side"), "vec_id", "embedding", F.lit(0.0).alias("bound")
+        )
+        of_queries = routed.join(sizes, "list").join(asks, "list").select(
+            "list", every("vs").alias("v"), own("qs").alias("q"), F.lit(0).alias("side"), "vec_id", "embedding", "bound"
+        )
+        met = of_vectors.unionByName(of_queries).repartition(*keys).sortWithinPartitions(*keys)
+        return met.mapInPandas(compare, "query_id long, vec_id long, score double").distinct()
+
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    lowest = F.lit(float("-inf"))
+    first = compared(routed.where("place = 0").withColumn("bound", lowest))
+    first = stored(first.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "nearest-lists")
+    bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+    others = routed.where("place > 0").join(bounds, "vec_id", "left").withColumn("bound", F.coalesce("bound", lowest))
+    found = first.drop("rank").unionByName(compared(others)).distinct()
     return (
         found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )
