@@ -9,7 +9,6 @@ bound that candidates of the other lists must reach.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ MAX_LISTS = 4_096
 # Vectors and queries that one task multiplies at a time.
 BLOCK_VECTORS = 2_048
 BLOCK_QUERIES = 1_024
-_GRAPH_DEGREE = 24
 
 
 def _apart(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -67,31 +65,19 @@ def fit_centroids(sample: np.ndarray, lists: int, turns: int = 8, seed: int = 7)
     return centroids
 
 
-class CentroidGraph:
-    """A graph that links each centroid to its nearest ones, searched from a fixed entry."""
-
-    def __init__(self, centroids: np.ndarray, ratio: float) -> None:
-        self.centroids, self.ratio = centroids, ratio
-        apart = _apart(centroids, centroids)
-        self.links = np.argsort(apart, axis=1, kind="stable")[:, 1 : _GRAPH_DEGREE + 1]
-        self.entry = int(apart.sum(1).argmin())
-
-    def lists(self, query: np.ndarray) -> list[int]:
-        """The lists whose centroid is at most ``ratio`` times as far as the nearest one found, nearest first."""
-        first = float(np.linalg.norm(self.centroids[self.entry] - query))
-        known, heap, best = {self.entry: first}, [(first, self.entry)], first
-        while heap:
-            distance, node = heapq.heappop(heap)
-            if distance > self.ratio * best and len(known) > 2 * _GRAPH_DEGREE:
-                break
-            new = [n for n in self.links[node].tolist() if n not in known]
-            if new:
-                away = np.sqrt(((self.centroids[new] - query) ** 2).sum(1)).tolist()
-                known.update(zip(new, away, strict=True))
-                best = min(best, *away)
-                for item in zip(away, new, strict=True):
-                    heapq.heappush(heap, item)
-        return sorted((n for n, distance in known.items() if distance <= self.ratio * best), key=known.get)
+def lists_to_read(queries: np.ndarray, centroids: np.ndarray, ratio: float) -> list[list[int]]:
+    """For each query the lists whose centroid is at most ``ratio`` times as far as the nearest one, nearest first.
+
+    Every centroid is compared, so that no group of lists is out of reach.
+    """
+    found = []
+    for at in range(0, len(queries), BLOCK_QUERIES):
+        apart = _apart(queries[at : at + BLOCK_QUERIES], centroids)
+        order = np.argsort(apart, axis=1, kind="stable")
+        apart = np.take_along_axis(apart, order, 1)
+        read = (apart <= ratio * apart[:, :1]).sum(1)
+        found += [lists[:n].tolist() for lists, n in zip(order, read, strict=True)]
+    return found
 
 
 def nearest(
@@ -129,11 +115,10 @@ def nearest(
                 yield rows.iloc[row].assign(list=lists, place=0)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        graph = CentroidGraph(shared.value, ratio)
         for rows in batches:
             if not len(rows):
                 continue
-            found = [graph.lists(q) for q in _on_sphere(rows["embedding"], None)]
+            found = lists_to_read(_on_sphere(rows["embedding"], None), shared.value, ratio)
             places = [list(range(len(lists))) for lists in found]
             each = rows.assign(list=found, place=places).explode(["list", "place"]).dropna(subset="list")
             yield each.astype({"list": "int64", "place": "int64"})

@@ -103,6 +103,22 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(vectors.where("vec_id > 8999 and vec_id < 9080"), vectors).count() == 0
 
 
+def test_nearest_vectors_inside_a_group_of_near_copies(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(6000, 64))
+    x[:2000] = x[0] + 0.01 * rng.normal(size=(2000, 64))
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    # Short lists, so that the group holds more of them than a centroid has close neighbours.
+    got = vector_search.nearest(vectors, vectors.where("vec_id < 2000 and vec_id % 20 = 0"), k=20, list_rows=50).collect()
+    exact, hits = x.astype(np.float64), 0
+    for q in range(0, 2000, 20):
+        scores = exact @ exact[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {r.vec_id for r in got if r.query_id == q})
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_derived_records(spark):
     rows = [("<urn:uuid:1>", "http://a/", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n", page("<p>é x</p><a href='y'>z</a>"), 1)]
     rows += [(None, None, None, None, None, 2)]
