@@ -1,15 +1,15 @@
 """Nearest neighbours by balanced posting lists.
 
 Vectors lie in lists around centroids.  A vector near the border of several
-lists is in each of them, a list that is too long is split, and a query walks a
-graph over the centroids and reads the lists whose distance is within a ratio
-of the nearest one.  The nearest list is read first; its k-th best score is a
+lists is in each of them, a list that is too long is split, and a query is
+compared with all centroids and reads the lists whose distance is within a ratio
+of the nearest ones that hold enough vectors.  The nearest list is read first; its k-th best score is a
 bound that candidates of the other lists must reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,17 +65,22 @@ def fit_centroids(sample: np.ndarray, lists: int, turns: int = 8, seed: int = 7)
     return centroids
 
 
-def lists_to_read(queries: np.ndarray, centroids: np.ndarray, ratio: float) -> list[list[int]]:
-    """For each query the lists whose centroid is at most ``ratio`` times as far as the nearest one, nearest first.
+def lists_to_read(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, k: int, ratio: float) -> list[list[int]]:
+    """The lists to read for each query, nearest first.
 
-    Every centroid is compared, so that no group of lists is out of reach.
+    The nearest lists that together hold more than ``k`` vectors, one of which
+    may be the query itself, set a distance; lists up to ``ratio`` times as far
+    are read.  Every centroid is compared, so that no group of lists is out of
+    reach.  ``sizes`` counts each vector once, in the list nearest to it.
     """
     found = []
     for at in range(0, len(queries), BLOCK_QUERIES):
         apart = _apart(queries[at : at + BLOCK_QUERIES], centroids)
         order = np.argsort(apart, axis=1, kind="stable")
         apart = np.take_along_axis(apart, order, 1)
-        read = (apart <= ratio * apart[:, :1]).sum(1)
+        short = (np.cumsum(sizes[order], 1) <= k).sum(1)
+        enough = np.minimum(short, len(centroids) - 1)[:, None]
+        read = (apart <= ratio * np.take_along_axis(apart, enough, 1)).sum(1)
         found += [lists[:n].tolist() for lists, n in zip(order, read, strict=True)]
     return found
 
@@ -112,22 +117,27 @@ def nearest(
             if len(rows):
                 apart = _apart(_on_sphere(rows["embedding"], largest), shared.value)
                 row, lists = np.nonzero(apart <= border * apart.min(1)[:, None])
-                yield rows.iloc[row].assign(list=lists, place=0)
+                yield rows.iloc[row].assign(list=lists, place=(lists != apart.argmin(1)[row]).astype(int))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if not len(rows):
                 continue
-            found = lists_to_read(_on_sphere(rows["embedding"], None), shared.value, ratio)
+            found = lists_to_read(_on_sphere(rows["embedding"], None), shared.value, sizes, k, ratio)
             places = [list(range(len(lists))) for lists in found]
             each = rows.assign(list=found, place=places).explode(["list", "place"]).dropna(subset="list")
             yield each.astype({"list": "int64", "place": "int64"})
 
     of = "vec_id long, embedding array<float>, list int, place int"
-    posted, routed = (
-        stored(side.select("vec_id", F.col("embedding").cast("array<float>")).mapInPandas(function, of), "lists")
-        for side, function in ((valid, post), (asked, route))
-    )
+
+    def listed(side: DataFrame, function: Callable) -> DataFrame:
+        return stored(side.select("vec_id", F.col("embedding").cast("array<float>")).mapInPandas(function, of), "lists")
+
+    posted = listed(valid, post)
+    sizes = np.zeros(len(centroids), dtype=np.int64)
+    for row in posted.where("place = 0").groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    routed = listed(asked, route)
     keys = ["list", "v", "q"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,17 +165,17 @@ def nearest(
     def compared(routed: DataFrame) -> DataFrame:
         """The best ``k`` of every block of a list for its queries, from each query's ``bound`` on."""
 
-        def blocks(listed: DataFrame, size: int, name: str) -> DataFrame:
-            counts = listed.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+        def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
+            counts = side.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
             return F.broadcast(counts)  # a row per list, MAX_LISTS at most
 
-        sizes, asks = blocks(posted, BLOCK_VECTORS, "vs"), blocks(routed, BLOCK_QUERIES, "qs")
+        holds, asks = blocks(posted, BLOCK_VECTORS, "vs"), blocks(routed, BLOCK_QUERIES, "qs")
         # Every block of a list's vectors meets every block of its queries.
         own, every = (lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
-        of_vectors = posted.join(sizes, "list").join(asks, "list").select(
+        of_vectors = posted.join(holds, "list").join(asks, "list").select(
             "list", own("vs").alias("v"), every("qs").alias("q"), F.lit(1).alias("side"), "vec_id", "embedding", F.lit(0.0).alias("bound")
         )
-        of_queries = routed.join(sizes, "list").join(asks, "list").select(
+        of_queries = routed.join(holds, "list").join(asks, "list").select(
             "list", every("vs").alias("v"), own("qs").alias("q"), F.lit(0).alias("side"), "vec_id", "embedding", "bound"
         )
         met = of_vectors.unionByName(of_queries).repartition(*keys).sortWithinPartitions(*keys)

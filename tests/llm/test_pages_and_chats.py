@@ -119,6 +119,19 @@ def test_nearest_vectors_inside_a_group_of_near_copies(spark):
     assert hits >= 0.9 * 20 * 100
 
 
+def test_nearest_vectors_of_queries_in_short_lists(spark):
+    rng = np.random.default_rng(12)
+    x = 0.01 * rng.normal(size=(1000, 8)) + np.eye(8)[0]
+    # Outliers alone or in threes, each far from all others.
+    x[:7] = np.eye(8)[1:]
+    x[7:9] = x[0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    for rows, k in ((1000, 20), (15, 14)):
+        some = vectors.where(f"vec_id < {rows}")
+        got = vector_search.nearest(some, some.where("vec_id < 15"), k=20, list_rows=5).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(15), k)
+
+
 def test_derived_records(spark):
     rows = [("<urn:uuid:1>", "http://a/", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n", page("<p>é x</p><a href='y'>z</a>"), 1)]
     rows += [(None, None, None, None, None, 2)]
