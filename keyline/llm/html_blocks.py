@@ -56,7 +56,8 @@ class _Blocks(HTMLParser):
         tag, first, hidden, _ = self.open[-1]
         if tag in BLOCK_TAGS:
             self.end_block()
-            if not hidden and first < len(self.blocks):
+            # The article itself is never a repeated part of a page.
+            if not hidden and first < len(self.blocks) and tag not in ("article", "main"):
                 content = "\n".join([tag, *(text for text, _ in self.blocks[first:])])
                 mark = int.from_bytes(hashlib.blake2b(content.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
                 for _, marks in self.blocks[first:]:
@@ -102,7 +103,7 @@ class _Blocks(HTMLParser):
 
 
 def blocks(html: str | None, main_only: bool) -> list[tuple[str, list[int]]]:
-    """The page's text blocks, each with the hashes of the elements that hold it.
+    """The page's text blocks, each with the hashes of the elements that hold it, but for article and main.
 
     White space inside a block becomes one space.  With ``main_only``, menus,
     headers, sidebars, adverts, forms, comments and the like are left out, and

@@ -29,6 +29,16 @@ def test_main_text(spark):
     assert all(got[i] == f"own {i}" for i in range(10, 30)) and len(got) == len(rows)
 
 
+def test_main_text_of_an_article_under_many_addresses(spark):
+    body = "<main><h1>Title</h1><p>Follow our site</p><p>{}</p></main>"
+    rows = [(i, f"http://site/?from={i}", page(body.format("same") + f"<footer>{i}</footer>")) for i in range(30)]
+    # On another host the copies lie among articles that share their first lines.
+    rows += [(100 + i, f"http://other/{i}", page(body.format(max(i, 20)))) for i in range(35)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert got == {i: "Title\nFollow our site\nsame" for i in range(30)} | {100 + i: str(max(i, 20)) for i in range(35)}
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/en/"), ("allow", "www.bad.com", "/en/"), ("block", "net", "/x/")]
     link = "<link rel='canonical' href='{}'>"
