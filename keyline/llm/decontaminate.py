@@ -1,17 +1,13 @@
 """Benchmark passages inside documents, found although some words were changed.
 
-Words of an item and of an item-sized window of a document are embedded by a
-random walk that turns edit distance into Hamming distance: both sequences are
-read with the same random choices, so after an edit they fall into step again.
-Sampled positions of the embeddings then form hash keys, repeated until a pair
-within the distance shares one with the wanted probability.  Candidates are
-verified with the exact edit distance.
+An edit breaks at most as many groups of adjacent words as a group has words.
+A passage within the allowed edits therefore keeps a known number of its item's
+groups, close together.  Every place that holds so many is verified with the
+exact edit distance, so no passage is missed.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +20,8 @@ from keyline.llm.wordhash import chunks, hash_words, mix
 # Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 GRAM_WORDS = 3
-# Independent walks, since one may fall out of step for good, and positions in a key.
-WALKS = 4
-SAMPLED = 2
+# Pairs of a word group in a text and an item with that group, handled at a time.
+PAIRS = 2_000_000
 _FILTER_BITS = 22
 _WORDS = np.full(256, 32, dtype=np.uint8)
 _WORDS[128:] = np.arange(128, 256)
@@ -34,29 +29,10 @@ _WORDS[48:58] = np.arange(48, 58)
 _WORDS[65:91] = _WORDS[97:123] = np.arange(97, 123)
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    size = max(0, len(words) - GRAM_WORDS + 1)
-    out = np.zeros(size, dtype=np.uint64)
-    for k in range(GRAM_WORDS):
-        out = mix(out + words[k : k + size])
-    return out
-
-
-def embed(words: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
-    """Random-walk embedding of several word sequences, one per row, padded at the end.
-
-    At every step the word at hand is copied, and a random bit that depends on
-    the step and the word says whether to move on to the next.  Two steps a word
-    read most of a sequence.
-    """
-    rows, width = words.shape
-    at = np.zeros(rows, dtype=np.int64)
-    out = np.zeros((rows, 2 * width), dtype=np.uint64)
-    each = np.arange(rows)
-    for step in range(2 * width):
-        word = np.where(at < lengths, words[each, np.minimum(at, width - 1)], np.uint64(0))
-        out[:, step] = word
-        at += (mix(word + np.uint64(step * WALKS + walk + 1)) & np.uint64(1)).astype(np.int64)
+def _grams(words: np.ndarray, size: int) -> np.ndarray:
+    out = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    for k in range(size):
+        out = mix(out + words[k : k + len(out)])
     return out
 
 
@@ -75,92 +51,75 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class _Items:
-    """The items of one pass: their words, three-word groups and hash keys."""
+    """The items of one pass: their words, and which items hold a group of words."""
 
-    def __init__(self, ids: list[int], texts: list[str], similarity: float, recall: float) -> None:
-        self.ids, self.words, self.similarity = [], [], similarity
+    def __init__(self, ids: list[int], texts: list[str], similarity: float) -> None:
+        self.ids, self.words = [], []
         for item, text in zip(ids, texts, strict=True):
             words = hash_words(_WORDS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)])[0]
             if len(words) >= 2 * GRAM_WORDS:
                 self.ids.append(item)
                 self.words.append(words)
-        self.known = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.keys: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        self.lengths = np.unique([len(w) for w in self.words]).astype(np.int64)
-        if not len(self.lengths):
-            return
-        self.known[self.slot(np.concatenate([_grams(w) for w in self.words]))] = True
-        # Until the walks are in step again, an edit costs some positions on top of its own.
-        agree = max(0.05, 1 - 3 * (1 - similarity)) ** SAMPLED
-        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - agree) / WALKS)
-        sizes = np.array([len(w) for w in self.words])
-        padded = np.zeros((len(sizes), sizes.max()), dtype=np.uint64)
-        for row, words in zip(padded, self.words, strict=True):
-            row[: len(words)] = words
-        for i, keys in enumerate(self.sampled(padded, sizes, sizes).tolist()):
-            for k, key in enumerate(keys):
-                self.keys[len(self.words[i]), k, key].append(i)
+        self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
+        self.edits = ((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
+        # Groups are as long as they can be with one left whole after all edits.
+        sizes = np.ones_like(self.lengths)
+        for size in range(2, GRAM_WORDS + 1):
+            sizes[self.lengths - size + 1 > size * self.edits] = size
+        self.least = np.maximum(1, self.lengths - sizes + 1 - sizes * self.edits)
+        self.groups = []
+        for size in np.unique(sizes).tolist():
+            of = np.flatnonzero(sizes == size)
+            grams = [np.unique(_grams(self.words[i], size)) for i in of]
+            holders, grams = np.repeat(of, [len(g) for g in grams]), np.concatenate(grams)
+            order = np.argsort(grams, kind="stable")
+            known = np.zeros(1 << _FILTER_BITS, dtype=bool)
+            known[self.slot(grams)] = True
+            self.groups.append((size, known, grams[order], holders[order]))
 
     @staticmethod
     def slot(grams: np.ndarray) -> np.ndarray:
         return (grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
-    def edits(self, length: int) -> int:
-        return int((1 - self.similarity) * length + 1e-9)
-
-    def sampled(self, words: np.ndarray, sizes: np.ndarray, present: np.ndarray) -> np.ndarray:
-        """Keys of word sequences: for each walk and repetition, one of a few sampled positions.
-
-        ``sizes`` are the lengths of the items looked for, which choose the
-        positions; ``present`` counts the words that are there.
-        """
-        keys = np.zeros((len(words), WALKS, self.repeats), dtype=np.uint64)
-        of_size = [(np.flatnonzero(sizes == n), n) for n in np.unique(sizes).tolist()]
-        for walk in range(WALKS):
-            embedded = embed(words, present, walk)
-            for rows, n in of_size:
-                places = np.random.default_rng(n * WALKS + walk).integers(0, 2 * n, (self.repeats, SAMPLED))
-                for k in range(SAMPLED):
-                    keys[rows, walk] = mix(keys[rows, walk] + embedded[rows[:, None], places[:, k]])
-        return keys.reshape(len(words), -1)
+    def places(self, words: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Parts of the texts that hold enough groups of an item: (text, item, first word, end)."""
+        for size, known, grams, holders in self.groups:
+            here = _grams(words, size)
+            at = np.flatnonzero(known[self.slot(here)])
+            first, end = np.searchsorted(grams, here[at]), np.searchsorted(grams, here[at], "right")
+            text = np.searchsorted(cuts, at, "right")
+            held = (end > first) & (at + size <= cuts[text])
+            at, text, first, count = at[held], text[held], first[held], (end - first)[held]
+            if not len(at):
+                continue
+            # Texts stay whole.
+            turn = np.cumsum(count)[np.searchsorted(text, text, "right") - 1] // PAIRS
+            for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(turn)) + 1):
+                n = count[some]
+                item = holders[np.repeat(first[some] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                order = np.argsort(item, kind="stable")
+                item, place, of = item[order], np.repeat(at[some], n)[order], np.repeat(text[some], n)[order]
+                i = np.arange(len(item))
+                last = i + self.least[item] - 1
+                i, last = i[last < len(item)], last[last < len(item)]
+                reach = self.lengths[item[i]] + self.edits[item[i]]
+                close = (item[i] == item[last]) & (of[i] == of[last]) & (place[last] + size - place[i] <= reach)
+                i, last, reach = i[close], last[close], reach[close]
+                if not len(i):
+                    continue
+                item, of = item[i], of[i]
+                begin = np.maximum(np.where(of > 0, cuts[of - 1], 0), place[last] + size - reach)
+                end = np.minimum(cuts[of], place[i] + reach)
+                # Overlapping parts are read as one.
+                new = (np.diff(item) != 0) | (np.diff(of) != 0) | (begin[1:] > end[:-1])
+                heads, tails = np.r_[True, new], np.r_[new, True]
+                yield from zip(of[heads].tolist(), item[heads].tolist(), begin[heads].tolist(), end[tails].tolist(), strict=True)
 
     def search(self, words: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Items in the texts that end at ``cuts``: (text, item id, first word, last word, edits)."""
-        hits = np.flatnonzero(self.known[self.slot(_grams(words))])
-        if not len(hits):
-            return
-        text = np.searchsorted(cuts, hits, "right")
-        starts, sizes = [], []
-        for length in self.lengths.tolist():
-            # With so few edits, this many groups of a window are groups of the item.
-            least = max(1, length - GRAM_WORDS + 1 - GRAM_WORDS * self.edits(length))
-            inside = np.minimum(hits + length - GRAM_WORDS + 1, cuts[text])
-            count = np.searchsorted(hits, inside) - np.arange(len(hits))
-            start, count = hits[count >= least], count[count >= least]
-            if not len(start):
-                continue
-            # The fullest window of every stretch stands for its neighbours.
-            stretch = start // max(1, length // 2)
-            order = np.lexsort((start, -count, stretch))
-            start = start[order[np.r_[True, np.diff(stretch[order]) > 0]]]
-            starts.append(start)
-            sizes.append(np.full(len(start), length))
-        if not starts:
-            return
-        start, size = np.concatenate(starts), np.concatenate(sizes)
-        present = np.minimum(size, cuts[np.searchsorted(cuts, start, "right")] - start)
-        window = words[np.minimum(start[:, None] + np.arange(size.max()), len(words) - 1)]
-        candidates = set()
-        for row, length, of_row in zip(start.tolist(), size.tolist(), self.sampled(window, size, present).tolist(), strict=True):
-            for k, key in enumerate(of_row):
-                candidates.update((row, i) for i in self.keys.get((length, k, key), ()))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for start, i in sorted(candidates):
-            item = self.words[i]
-            edits = self.edits(len(item))
-            of = int(np.searchsorted(cuts, start, "right"))
-            low = max(int(cuts[of - 1]) if of else 0, start - len(item) // 2)
-            part = words[low : min(int(cuts[of]), start + len(item) + len(item) // 2)]
+        for of, i, low, high in self.places(words, cuts):
+            item, edits, part = self.words[i], int(self.edits[i]), words[low:high]
             # Each edit takes away one word at most.
             if best.get((of, i), (edits + 1,))[0] == 0 or np.isin(item, part).sum() < len(item) - edits:
                 continue
@@ -174,7 +133,7 @@ class _Items:
             yield of, self.ids[i], first - begin, last - begin, distance
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item: (doc_id, item_id, first_word, end_word, edits).
 
     A document holds an item if some part of it differs in at most
@@ -192,7 +151,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
         # A pass holds about ITEMS_PER_PASS items, however large the benchmark is.
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn).orderBy("item_id").collect()
         shared = spark.sparkContext.broadcast(
-            _Items([r["item_id"] for r in rows], [r["text"] for r in rows], similarity, recall)
+            _Items([r["item_id"] for r in rows], [r["text"] for r in rows], similarity)
         )
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:

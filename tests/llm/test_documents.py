@@ -135,6 +135,20 @@ def test_leaks_with_edited_words(spark):
     assert {(2 * i, i) for i in items} <= got
 
 
+def test_leaks_with_as_many_edits_as_allowed(spark):
+    rng = random.Random(13)
+    items = {i: words(rng, rng.choice([6, 12, 25, 40, 70]), 5000) for i in range(200)}
+    texts = {}
+    for i, item in items.items():
+        held = list(item)
+        for at in rng.sample(range(len(held)), len(held) // 5):
+            held[at] = rng.choice(["", "new", held[at] + " more"])
+        texts[i] = " ".join(w for w in words(rng, 100, 5000) + held + words(rng, 30, 5000) if w)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == {(i, i) for i in items}
+
+
 def test_edit_distance_inside_a_text():
     import numpy as np
 
