@@ -57,7 +57,7 @@ class _Items:
         self.ids, self.words = [], []
         for item, text in zip(ids, texts, strict=True):
             words = hash_words(_WORDS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)])[0]
-            if len(words) >= 2 * GRAM_WORDS:
+            if len(words):
                 self.ids.append(item)
                 self.words.append(words)
         self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
@@ -139,7 +139,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     A document holds an item if some part of it differs in at most
     ``1 - similarity`` of the item's words; case and punctuation do not count.
     There is one row for each document and item, with the best place.  Items of
-    fewer than six words are not searched for, and null texts hold nothing.
+    fewer than five words are found as exact copies only, since one edit is more
+    than a fifth of them.  Items without words and null texts hold nothing.
     Repeated items count once.
     """
     schema = "doc_id long, item_id long, first_word long, end_word long, edits long"

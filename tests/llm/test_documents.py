@@ -149,6 +149,15 @@ def test_leaks_with_as_many_edits_as_allowed(spark):
     assert got == {(i, i) for i in items}
 
 
+def test_leaks_of_short_items(spark):
+    items = {1: "Yes!", 2: "red fox", 3: "one two three", 4: "a b c d", 5: "v w x y z", 6: "...", 7: "la la la la"}
+    texts = {10: "oh, yes", 11: "the red, fox", 12: "red big fox", 13: "one two", 14: "One two three.", 15: "a b c d e", 16: "a b d c"}
+    texts |= {17: "so v w q y z", 18: "v w q q z", 19: "la la la", 20: "la la la la la", 21: "yes", 22: "fox red"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == {(10, 1), (21, 1), (11, 2), (14, 3), (15, 4), (17, 5), (20, 7)}
+
+
 def test_edit_distance_inside_a_text():
     import numpy as np
 
