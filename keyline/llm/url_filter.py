@@ -39,8 +39,25 @@ def address(url: Column | str) -> Column:
     return F.concat(F.lower(head), F.regexp_replace(url.substr(F.length(head) + 1, F.length(url)), r"#[\s\S]*$", ""))
 
 
+def _without_dots(target: Column) -> Column:
+    """A path, with what follows it, after its ``.`` and ``..`` segments are resolved."""
+    path = F.regexp_extract(target, r"^([^?#]*)", 1)
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(part == ".", kept)
+        .otherwise(F.concat(kept, F.array(part))),
+    )
+    return F.concat(F.array_join(kept, "/"), target.substr(F.length(path) + 1, F.length(target)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Addresses that a page names as its own: (url, target) from canonical links and refresh tags."""
+    """Addresses that a page names as its own: (url, target) from canonical links and refresh tags.
+
+    Relative targets are resolved against the page's own address.
+    """
     tag = F.explode(F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), 1))
     target = F.when(
         F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"),
@@ -51,10 +68,16 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
     found = pages.select("url", tag.alias("tag")).select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target"))
     site = F.regexp_extract("url", r"^([^/?#]*://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path("url"), r"^/([\s\S]*/)", 1))
+    own = F.when(url_path("url") == "", "/").otherwise(url_path("url"))
     full = (
         F.when(F.col("target").startswith("//"), F.concat(F.regexp_extract("url", r"^([^/?#]*:)//", 1), "target"))
-        .when(F.col("target").startswith("/"), F.concat(site, "target"))
-        .when(F.col("target").contains("://"), F.col("target"))
+        .when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target"))
+        # Other schemes name no page, and a fragment alone names the page itself.
+        .when((site == "") | F.col("target").rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), None)
+        .when(F.col("target").startswith("/"), F.concat(site, _without_dots(F.col("target"))))
+        .when(F.col("target").startswith("?"), F.concat(site, own, "target"))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, "target"))))
     )
     return found.select("url", full.alias("target")).where("url is not null and target is not null")
 

@@ -68,6 +68,19 @@ def test_url_verdicts(spark):
     }
 
 
+def test_relative_page_links(spark):
+    cases = {
+        "page.html": "http://h/a/b/page.html", "?id=1": "http://h/a/b/c?id=1", "../x": "http://h/a/x", "../../../x/": "http://h/x/",
+        "./": "http://h/a/b/", "..": "http://h/a/", "/r/../s?u=../v": "http://h/s?u=../v", "x?u=http://o/": "http://h/a/b/x?u=http://o/",
+        "//o/p": "http://o/p", "https://o/p": "https://o/p", "mailto:me": None, "#top": None,
+    }
+    rows = [(f"http://h/a/b/c?n={i}", page("", f"<link rel=canonical href='{t}'>")) for i, t in enumerate(cases)]
+    rows += [("http://h", page("", "<link rel=canonical href='y'>")), ("no scheme", page("", "<link rel=canonical href='y'>"))]
+    got = {r.url: r.target for r in url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    want = {f"http://h/a/b/c?n={i}": full for i, full in enumerate(cases.values()) if full}
+    assert got == want | {"http://h": "http://h/y"}
+
+
 def test_chats_read_back(spark):
     # Turns made up to hold the template's own control strings.
     rng = random.Random(6)
