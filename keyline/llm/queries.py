@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import decontaminate, jaccard_join, page_text, repeated_text, sentencepiece, toxicity, url_filter, vector_search
+from keyline.llm import (
+    decontaminate,
+    filter_audit,
+    jaccard_join,
+    page_text,
+    repeated_text,
+    sentencepiece,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+from keyline.session import work_path
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -79,3 +91,19 @@ def tokenizer_file() -> str:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a SentencePiece model and check that it decodes again."""
     return sentencepiece.tokenize(_table(spark, data_dir, "documents"), sentencepiece.read_model(tokenizer_file()))
+
+
+def token_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to files, and describe what the files hold."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer)
+    documents = token_files.read_documents(spark, path)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and in every order."""
+    failures = filter_audit.filter_failures(_table(spark, data_dir, "documents"))
+    return filter_audit.audit_orders(filter_audit.survivors(failures, _table(spark, data_dir, "labels")))
