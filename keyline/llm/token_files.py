@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Tokens after which a segment is closed; a longer document still stays whole.
-SEGMENT = 1 << 18
+SEGMENT = 1 << 16
 # Remembered words of a Python worker, about 170 bytes each.
 REMEMBERED = 1 << 20
 
@@ -85,7 +85,7 @@ class TokenCodes:
     """Reads ids at any places of a block that ``pack`` made."""
 
     def __init__(self, block: bytes):
-        self.levels = []
+        self.levels, self.whole = [], []
         count = int(np.frombuffer(block, "<u4", 1)[0]) if block else 0
         header = np.frombuffer(block, "<u4", 2 * count, 4).tolist() if count else []
         at = 4 + 8 * count
@@ -94,6 +94,7 @@ class TokenCodes:
             n_bytes, n_words = -(-size * width // 8), -(-size // 64)
             # Eight bytes from any byte on; the block's last eight bytes are padding.
             codes = np.ndarray((n_bytes + 1,), "<u8", block, at, (1,))
+            fields = np.frombuffer(block, np.uint8, n_bytes, at)
             at += n_bytes
             marks = before = None
             if level < count - 1:
@@ -101,6 +102,7 @@ class TokenCodes:
                 before = np.frombuffer(block, "<u4", n_words, at + 8 * n_words)
                 at += 12 * n_words
             self.levels.append((width, codes, marks, before))
+            self.whole.append((width, size, fields))
 
     def take(self, places: np.ndarray) -> np.ndarray:
         """The ids at these places, in any order."""
@@ -121,6 +123,19 @@ class TokenCodes:
             shift += width
         return out.astype(np.uint32)
 
+    def take_all(self) -> np.ndarray:
+        """All ids in order, faster than by their places."""
+        out, rows, shift = np.zeros(self.whole[0][1] if self.whole else 0, np.uint32), slice(None), 0
+        for (width, size, fields), (_, _, marks, _) in zip(self.whole, self.levels, strict=True):
+            bits = np.zeros((size, 32), np.uint8)
+            bits[:, shift : shift + width] = np.unpackbits(fields, count=size * width, bitorder="little").reshape(size, width)
+            out[rows] |= np.packbits(bits, bitorder="little").view("<u4")
+            if marks is not None:
+                goes_on = np.flatnonzero(np.unpackbits(marks.view(np.uint8), count=size, bitorder="little"))
+                rows = goes_on if isinstance(rows, slice) else rows[goes_on]
+            shift += width
+        return out
+
 
 # Texts to ids -----------------------------------------------------------------
 
@@ -223,7 +238,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for start, doc_ids, sizes, codes in batch.itertuples(index=False, name=None):
                 ends, unnamed = np.cumsum(sizes), len(sizes) - len(doc_ids)
-                ids = TokenCodes(codes).take(np.arange(ends[-1])).astype("<u4").tobytes()
+                ids = TokenCodes(codes).take_all().tobytes()
                 low = ends - sizes
                 yield pd.DataFrame(
                     {

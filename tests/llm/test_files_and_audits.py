@@ -26,7 +26,7 @@ def test_any_id_can_be_read(ids):
     ids = np.array(ids, np.uint32)
     codes = token_files.TokenCodes(token_files.pack(ids))
     places = rng.integers(0, len(ids), 200)
-    assert codes.take(np.arange(len(ids))).tolist() == ids.tolist()
+    assert codes.take(np.arange(len(ids))).tolist() == codes.take_all().tolist() == ids.tolist()
     assert codes.take(places).tolist() == ids[places].tolist()
 
 
