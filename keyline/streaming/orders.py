@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyline.streaming.sinks import changelog_writer, latest_rows, read_batches, start
+from keyline.operators.scans import running_max_before
+from keyline.plans.orders import windowed_product_counts
+from keyline.streaming.sinks import changelog_writer, latest_rows, read_batches, start, write_batch
+from keyline.streaming.state import BatchState
 
 # Default grace of a ten-minute join window: one day minus the window.
 JOIN_GRACE = "1430 minutes"
@@ -90,7 +93,7 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("product_count", T.LongType()),
     ]
 )
-CLOCK_SCHEMA = T.StructType([T.StructField("stream_time", T.TimestampType())])
+HOUR = 3_600_000_000
 
 
 def windowed_counts_batch(
@@ -101,37 +104,37 @@ def windowed_counts_batch(
     A record's stream time is the greatest event time of every earlier
     record: the clock left by earlier batches, then the running maximum
     inside this batch in offset order.  A record whose window ended more
-    than the grace period before its stream time is dropped; windows past
-    their grace leave the state when it is next compacted.
+    than the grace period before its stream time is dropped.  The state holds
+    the counts that each batch added, by hours; a batch reads the hours that it
+    adds to, and hours past their grace leave the state.
     """
-    from keyline.operators.scans import running_max_before
-    from keyline.plans.orders import windowed_product_counts
-    from keyline.streaming.sinks import compact_state, latest_snapshot, read_state, write_batch
-
-    spark = batch.sparkSession
-    clock = latest_snapshot(spark, f"{state}/clock", CLOCK_SCHEMA, batch_id).first()
-    before = None if clock is None else clock["stream_time"]
-    rows = batch.select("offset", "ts", "key", "products")
-    timed = running_max_before(rows, [], ["offset"], "ts", "_in_batch")
-    stream_time = F.greatest(F.lit(before).cast("timestamp"), F.col("_in_batch")) if before is not None else F.col("_in_batch")
-    window_end = (F.floor(F.unix_micros("ts") / F.lit(duration_seconds * 1_000_000)) + 1) * F.lit(duration_seconds * 1_000_000)
-    on_time = stream_time.isNull() | (window_end + F.lit(grace_seconds * 1_000_000) > F.unix_micros(stream_time))
-    fresh = windowed_product_counts(timed.filter(on_time), f"{duration_seconds} seconds")
-    earlier = read_state(spark, output, WINDOW_SCHEMA, batch_id, f"{state}/windows").join(
-        fresh.select("key", "window_start"), ["key", "window_start"], "left_semi"
-    )
-    previous = latest_rows(earlier, ["key", "window_start"]).select(
-        "key", "window_start", F.col("product_count").alias("_old")
-    )
-    updated = fresh.join(previous, ["key", "window_start"], "left").select(
-        "key", "window_start", "window_end", (F.col("product_count") + F.coalesce("_old", F.lit(0))).alias("product_count")
-    )
-    write_batch(updated, output, batch_id)
-    newest = batch.agg(F.max("ts").alias("m")).first()["m"]
-    latest = max([t for t in (before, newest) if t is not None], default=None)
-    is_open = F.lit(True) if latest is None else F.col("window_end") + F.expr(f"interval {grace_seconds} seconds") > F.lit(latest)
-    compact_state(spark, output, WINDOW_SCHEMA, batch_id, f"{state}/windows", ["key", "window_start"], is_open)
-    write_batch(spark.createDataFrame([(latest,)], CLOCK_SCHEMA), f"{state}/clock", batch_id)
+    left = BatchState(batch.sparkSession, state, batch_id)
+    before, grace = left.values.get("clock"), F.lit(grace_seconds * 1_000_000)
+    timed = running_max_before(batch.select("offset", "ts", "key", "products"), [], ["offset"], "ts", "_in_batch")
+    stream_time = F.greatest(F.lit(before).cast("bigint"), F.unix_micros("_in_batch"))
+    duration = F.lit(duration_seconds * 1_000_000)
+    window_end = (F.floor(F.unix_micros("ts") / duration) + 1) * duration
+    on_time = stream_time.isNull() | (window_end + grace > stream_time)
+    hour = F.floor(F.unix_micros("window_start") / F.lit(HOUR))
+    hours = left.add("windows", windowed_product_counts(timed.filter(on_time), f"{duration_seconds} seconds"), hour)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key", "window_start", "window_end").agg(F.sum("product_count").alias("product_count"))
+
+    changed = left.read("windows", WINDOW_SCHEMA, added=True).select("key", "window_start")
+    rows = left.read("windows", WINDOW_SCHEMA, hours).join(changed, ["key", "window_start"], "left_semi")
+    write_batch(summed(rows).select(*WINDOW_SCHEMA.fieldNames()), output, batch_id)
+
+    newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+    clock = max((t for t in (before, newest) if t is not None), default=None)
+    if clock is not None:
+        left.values["clock"] = clock
+        # The last window of an hour may end after it.
+        slack = (grace_seconds + duration_seconds) * 1_000_000
+        left.drop("windows", [h for h in left.parts("windows") if (h + 1) * HOUR + slack <= clock])
+        is_open = F.unix_micros("window_end") + grace > clock
+        left.merge("windows", WINDOW_SCHEMA, hour, lambda rows: summed(rows.filter(is_open)))
+    left.commit()
 
 
 def start_windowed_counts(orders: DataFrame, output: str, state: str, checkpoint: str, trigger: dict | None = None):

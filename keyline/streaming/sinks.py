@@ -1,25 +1,20 @@
-"""Idempotent per-micro-batch sinks and the state folders of foreachBatch jobs.
+"""Idempotent per-micro-batch sinks.
 
 An upserted table is kept as its changelog: every micro-batch appends the
 rows of the keys it changed to ``<path>/batch_id=<N>``; reading the table
-takes, per key, the row of the greatest batch.  Jobs whose state does not
-fit Spark's built-in stateful operators keep it the same way, as versioned
-snapshots or changelogs next to their output.
+takes, per key, the row of the greatest batch.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
-# Batches after which a changelog that serves as state is compacted.
-COMPACT_EVERY = 8
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -62,47 +57,6 @@ def latest_rows(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
-def read_state(spark: SparkSession, path: str, schema: T.StructType, before: int, compacted: str, base_before: int | None = None) -> DataFrame:
-    """The changelog at ``path`` as left by batches ``< before``, from its newest compacted form on.
-
-    Only that form and the batches since are read, at most ``COMPACT_EVERY``.
-    """
-    log = read_batches(spark, path, schema, before)
-    last = newest_batch(spark, compacted, before if base_before is None else base_before)
-    if last is None:
-        return log
-    base = spark.read.schema(schema).parquet(batch_path(compacted, last)).withColumn(BATCH, F.lit(last).cast("bigint"))
-    return log.filter(F.col(BATCH) > last).unionByName(base)
-
-
-def compact_state(
-    spark: SparkSession, path: str, schema: T.StructType, batch_id: int, compacted: str, keys: Sequence[str], keep: Column
-) -> None:
-    """Every few batches, write the latest row per key to ``compacted``, without rows that fail ``keep``."""
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        # A repeated batch must not read the compacted form that its first attempt wrote.
-        log = read_state(spark, path, schema, batch_id + 1, compacted, base_before=batch_id)
-        write_batch(latest_rows(log, keys).filter(keep), compacted, batch_id)
-
-
-def newest_batch(spark: SparkSession, path: str, before: int) -> int | None:
-    """The greatest batch ``< before`` that wrote to ``path``, also if it wrote no rows."""
-    files = read_batches(spark, path, T.StructType([])).inputFiles()
-    found = {int(m[1]) for m in (re.search(rf"/{BATCH}=(\d+)/", f) for f in files) if m}
-    return max((b for b in found if b < before), default=None)
-
-
-def latest_snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
-    """The rows of the newest snapshot written by a batch ``< before`` (empty if none).
-
-    A snapshot without rows counts: the state was emptied by that batch.
-    """
-    last = newest_batch(spark, path, before)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(path, last))
-
-
 def start(
     df: DataFrame,
     name: str,

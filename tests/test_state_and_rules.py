@@ -16,7 +16,7 @@ from keyline.plans.records import decode_records
 from keyline.sinks import write_ordered
 from keyline.sources.tables import FEED_MESSAGES, USER_ORDERS
 from keyline.streaming import enrich, feed, orders
-from keyline.streaming.sinks import COMPACT_EVERY, latest_snapshot, read_state, write_batch
+from keyline.streaming.state import MERGE_AT, BatchState
 
 
 def _messages(spark, rows):
@@ -35,35 +35,14 @@ def test_each_number_is_released_once(spark, tmp_path):
     assert [r.seq for r in feed.read_held(spark, state).collect()] == [6]
 
 
-def test_an_empty_snapshot_is_the_newest(spark, tmp_path):
-    path = str(tmp_path)
-    write_batch(spark.createDataFrame([(1,)], feed.NEXT_SCHEMA), path, 1)
-    write_batch(spark.createDataFrame([], feed.NEXT_SCHEMA), path, 12)
-    assert latest_snapshot(spark, path, feed.NEXT_SCHEMA, 12).count() == 1
-    assert latest_snapshot(spark, path, feed.NEXT_SCHEMA, 13).count() == 0
-
-
-def test_follower_state_stays_small(spark, tmp_path):
-    out, state = str(tmp_path / "out"), str(tmp_path / "state")
-    batches = 2 * COMPACT_EVERY + 2
-    for batch in range(batches):
-        # User 1 gains a follower in every batch and loses the one of the batch before the last.
-        rows = [(3 * batch, 0, "Follow", 100 + batch, 1), (3 * batch + 1, 0, "Unfollow", 98 + batch, 1)]
-        feed.follower_table_batch(builders.messages(spark, rows), batch, state, out)
-    assert feed.read_follower_table(spark, out).first().followers == [98 + batches, 99 + batches]
-    log = read_state(spark, f"{state}/edges", feed.EDGE_SCHEMA, batches, f"{state}/edges-compacted")
-    assert log.select("batch_id").distinct().count() <= COMPACT_EVERY
-    assert log.count() <= 2 * COMPACT_EVERY + 2
-
-
 def test_windows_past_their_grace_leave_the_state(spark, tmp_path):
     out, state = str(tmp_path / "out"), str(tmp_path / "state")
-    for batch in range(COMPACT_EVERY + 1):
+    for batch in range(MERGE_AT):
         rows = [(batch, 5 * batch, "k", "o", "u", ["p"], 1.0)]
         orders.windowed_counts_batch(builders.orders(spark, rows), batch, state, out, grace_seconds=10)
-    assert [r.product_count for r in orders.read_window_counts(spark, out).orderBy("window_start").collect()] == [2, 2, 2, 2, 1]
-    kept = latest_snapshot(spark, f"{state}/windows", orders.WINDOW_SCHEMA, 1 << 62)
-    assert kept.count() == 2
+    assert [r.product_count for r in orders.read_window_counts(spark, out).orderBy("window_start").collect()] == [2, 2, 2, 2]
+    kept = BatchState.newest(spark, state).read("windows", orders.WINDOW_SCHEMA)
+    assert sorted(r.window_start.second for r in kept.collect()) == [20, 30]
 
 
 def test_waiting_orders_are_flushed_once(spark, tmp_path):
