@@ -23,7 +23,7 @@ output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.operators.scans import DEFAULT_WIDTH, neighbour, running_sum
@@ -33,6 +33,9 @@ UNFOLLOW = "Unfollow"
 UPDATE = "Update"
 CONNECT = "Connect"
 
+# Ranks that one row of a follower's range is expanded to at a time.
+PIECE = 4096
+
 
 def edge_events(messages: DataFrame, order: str = "offset") -> DataFrame:
     """Follow and Unfollow messages with both users set, as edge events.
@@ -125,7 +128,7 @@ def follower_count_changes(messages: DataFrame, order: str = "offset", width: in
     )
 
 
-def membership_intervals(messages: DataFrame, order: str = "offset", width: int = DEFAULT_WIDTH) -> DataFrame:
+def membership_intervals(messages: DataFrame, order: str = "offset") -> DataFrame:
     """Intervals during which a follower belongs to a followee's set.
 
     Each Follow event opens an interval at its order; it ends at the edge's
@@ -133,10 +136,10 @@ def membership_intervals(messages: DataFrame, order: str = "offset", width: int
     inside when ``start < o <= end``.  Consecutive intervals of one edge
     never overlap, so a point meets each follower at most once.
     """
-    edges = edge_events(messages, order)
-    with_next = neighbour(edges, ["followee", "follower"], [order], [order], "_next", "next", width)
-    return with_next.filter("is_follow").select(
-        "followee", "follower", F.col(order).alias("start"), F.col("_next").getField(order).alias("end")
+    # One follower has few events with one followee, so a plain window is not skewed.
+    following = F.lead(order).over(Window.partitionBy("followee", "follower").orderBy(order))
+    return edge_events(messages, order).withColumn("end", following).filter("is_follow").select(
+        "followee", "follower", F.col(order).alias("start"), "end"
     )
 
 
@@ -147,7 +150,7 @@ def _covered_ranks(points: DataFrame, messages: DataFrame, author: str, order: s
     per author in order) and rows ``(author, follower, _rank)``, one per
     point the follower was a member for.
     """
-    intervals = membership_intervals(messages, order, width)
+    intervals = membership_intervals(messages, order)
     p = points.filter(F.col(author).isNotNull())
     ranked = running_sum(p.withColumn("_one", F.lit(1)), [author], [order], "_one", "_rank", width).drop("_one")
     # Rank space: lo = (points at or before start) + 1, hi = points at or before end.
@@ -187,7 +190,10 @@ def _covered_ranks(points: DataFrame, messages: DataFrame, author: str, order: s
         )
         .filter(F.col("_hi") >= F.col("_lo"))
     )
-    covered = bounds.select(author, "follower", F.explode(F.sequence("_lo", "_hi")).alias("_rank"))
+    # In pieces, so that no array grows with the number of points that a follower was there for.
+    pieces = bounds.select("*", F.explode(F.sequence(F.expr(f"_lo div {PIECE}"), F.expr(f"_hi div {PIECE}"))).alias("_piece"))
+    first, last = F.greatest("_lo", F.col("_piece") * PIECE), F.least("_hi", F.col("_piece") * PIECE + (PIECE - 1))
+    covered = pieces.select(author, "follower", F.explode(F.sequence(first, last)).alias("_rank"))
     return ranked, covered
 
 
@@ -246,7 +252,7 @@ def update_reach(
     Counts intervals with ``start < o <= end`` as ``#(start < o) - #(end <
     o)`` with one running sum, without listing the followers.
     """
-    intervals = membership_intervals(messages, order, width)
+    intervals = membership_intervals(messages, order)
     p = updates.filter(F.col(author).isNotNull())
     marks = intervals.select(F.col("followee").alias(author), F.col("start").alias("_at"), F.lit(1).alias("_w")).unionByName(
         intervals.filter(F.col("end").isNotNull()).select(
