@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.text import first_letter
+from keyline.functions.time import utc_day
 from keyline.operators.joins import asof_join, band_join, lookup_join
 from keyline.operators.scans import DEFAULT_WIDTH, running_max_before, running_sum
 from keyline.operators.selection import kth_smallest
@@ -328,7 +329,7 @@ def merge_profile_updates(spark: SparkSession, data_dir: str, table_dir: str | N
     """
     changes = read_table(spark, data_dir, "profile_changes")
     n = changes.count()
-    cut = kth_smallest(changes, "offset", n // 2)
+    cut = kth_smallest(changes, "offset", n // 2) if n else 0
     path = table_dir or work_path(spark, "profile_table")
     write_keyed_table(profile_table(changes.filter(F.col("offset") < cut)), path, ["key"])
     batch = changes.filter(F.col("offset") >= cut)
@@ -390,7 +391,7 @@ def discount_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("paid.*")
     )
     sent = inputs[0].select(
-        F.col("offset").alias("order_offset"), F.to_date("ts").alias("day"), F.col("amount").alias("gross")
+        F.col("offset").alias("order_offset"), utc_day("ts").alias("day"), F.col("amount").alias("gross")
     )
     return once.join(sent, "order_offset").groupBy("day", "profile").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("gross").alias("gross_amount"), F.sum("amount").alias("net_amount")

@@ -1,21 +1,34 @@
 """Raw wire records: undecoded key and value bytes of several topics.
 
-A record is ``(topic, partition_id, offset, ts, key, value)``, the layout a
-Kafka consumer sees.  Stored records are read from Parquet; a live cluster
-would read the same columns with ``format("kafka")`` (its ``partition`` and
-``timestamp`` columns renamed to ``partition_id`` and ``ts``).
+A record is ``(topic, partition_id, offset, ts, key, value)``.  A Kafka source
+has the same columns, two of them under other names.  ``read_records`` and
+``stream_records`` read them from Kafka or from files with Kafka's columns, as
+the caller chooses, so that one job runs on both.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyline.functions.wire import utf8_text
 from keyline.sources.tables import RAW_RECORDS, table_path
 
 RAW_RECORD_SCHEMA = RAW_RECORDS
 
+# The columns of Spark's Kafka source that every record has.
+KAFKA_RECORDS = T.StructType(
+    [
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+    ]
+)
+
 
 def read_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stored wire records with their fixed schema."""
@@ -34,6 +47,18 @@ def from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, format: str = "kafka", **options: str) -> DataFrame:
+    """Wire records of a finished read; ``options`` are those of Spark's reader for ``format``."""
+    reader = spark.read.format(format).options(**options)
+    return from_kafka((reader if format == "kafka" else reader.schema(KAFKA_RECORDS)).load())
+
+
+def stream_records(spark: SparkSession, format: str = "kafka", **options: str) -> DataFrame:
+    """Wire records as a stream; ``options`` are those of Spark's reader for ``format``."""
+    reader = spark.readStream.format(format).options(**options)
+    return from_kafka((reader if format == "kafka" else reader.schema(KAFKA_RECORDS)).load())
+
+
 def topic_records(records: DataFrame, topic: str | Column) -> DataFrame:
     """Records of exactly one topic (names compared exactly), with the value as text.
 

@@ -21,6 +21,7 @@ TABLES = [
     "profile_changes",
     "discount_rates",
     "raw_records",
+    "wire_records",
 ]
 
 
