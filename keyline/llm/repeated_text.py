@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.llm.tables import split_by, stored
@@ -161,19 +161,31 @@ def multikey_quicksort(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
+def _by_document(runs: DataFrame) -> DataFrame:
+    """Runs of neighbouring starts (doc_id, start, uses) as two arrays for each document."""
+    found = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "uses")).alias("runs"))
+    return found.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.uses").alias("uses"))
+
+
+def _as_runs(starts: DataFrame) -> DataFrame:
+    """Single starts (doc_id, start) with neighbours joined to runs (doc_id, start, uses)."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
+    runs = starts.withColumn("run", F.col("start") - place).groupBy("doc_id", "run")
+    return runs.agg(F.min("start").alias("start"), F.count("*").alias("uses")).drop("run")
+
+
 def _repeated_suffixes(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Starts of repeated passages within the runs (doc_id, start, uses): (doc_id, start)."""
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "uses")).alias("runs"))
+    wanted = _by_document(runs)
     texts = split_by(documents.select("doc_id", "text"), "doc_id", wanted.select("doc_id"))[0]
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, half, held, size = _Hashes(), length // 2, [], 0
         for rows in batches:
-            for doc_id, text, runs_of in zip(rows["doc_id"], rows["text"], rows["runs"], strict=True):
+            for doc_id, text, starts, uses in zip(rows["doc_id"], rows["text"], rows["starts"], rows["uses"], strict=True):
                 data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-                for run in runs_of:
-                    end = run["start"] + run["uses"]
-                    for begin in range(run["start"], end, _PIECE):
+                for start, end in zip(starts.tolist(), (starts + uses).tolist(), strict=True):
+                    for begin in range(start, end, _PIECE):
                         at = np.arange(min(_PIECE, end - begin))
                         sums = hashes.sums(data[begin : begin + len(at) + length - 1], 0)
                         lead = hashes.of(sums, 0, at, at + half)
@@ -249,20 +261,18 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     begin = F.when(F.col("met_before"), F.lit(0)).otherwise(F.col("early"))
     end = F.when(F.col("met_after"), F.col("uses")).otherwise(F.col("early"))
     one_each = one_each.select("doc_id", (F.col("start") + begin).alias("start"), (end - begin).alias("uses")).where("uses > 0")
-    single = _repeated_suffixes(documents, one_each, length).withColumn("uses", F.lit(1).cast("long"))
-    spans = settled.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "uses")).alias("spans"))
-    spans = stored(spans, "spans")
+    single = _as_runs(_repeated_suffixes(documents, one_each, length))
+    spans = stored(_by_document(settled.unionByName(single)), "spans")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, text, found in zip(rows["doc_id"], rows["text"], rows["spans"], strict=True):
+            for doc_id, text, starts, uses in zip(rows["doc_id"], rows["text"], rows["starts"], rows["uses"], strict=True):
                 data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
                 change = np.zeros(len(data) + 1, dtype=np.int64)
-                if found is not None:
-                    start = np.array([s["start"] for s in found])
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + np.array([s["uses"] for s in found]) + length - 1, -1)
+                if starts is not None:
+                    np.add.at(change, starts, 1)
+                    np.add.at(change, starts + uses + length - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 cuts = int((gone & ~np.r_[False, gone[:-1]]).sum())
                 out.append((doc_id, data[~gone].tobytes(), len(data), int(gone.sum()), cuts))
