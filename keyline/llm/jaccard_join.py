@@ -25,17 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import components, likely_in, stored, whole_groups
+from keyline.llm.tables import COUNTER_PARTS, components, counter_parts, likely_in, stored, summed_counters, whole_groups
 from keyline.llm.wordhash import shingle_hashes
 
 # Counters of the frequency sketch; they set the order only, never the result.
 SKETCH_BITS = 20
-_SLICE = 1 << 14
-# Partial sketches added up by one task.
-_SKETCHES_PER_TASK = 256
 # Bits of a small set's bitmap; a larger set has about one for each element.
 PARITY_BITS = 2048
-_FOLDED_BITS = 512
+_FOLDED_BITS = 2048
 # Documents of a bucket that one task compares with each other.
 BLOCK_ROWS = 1024
 # Sets that one task compares with a popular pivot.
@@ -55,31 +52,9 @@ def _frequency_classes(documents: DataFrame) -> np.ndarray:
             for hashes in shingle_hashes(batch["text"].tolist()):
                 np.add.at(total, _slot(np.unique(hashes)), 1)
         if total.any():
-            yield as_rows(total)
-
-    def as_rows(total: np.ndarray) -> pd.DataFrame:
-        parts = total.reshape(-1, _SLICE)
-        return pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(_SLICE, dtype=np.int64)
-        for counts in group["counts"]:
-            total += np.frombuffer(counts, dtype=np.int64)
-        return pd.DataFrame({"part": group["part"].iloc[:1], "counts": [total.tobytes()]})
-
-    schema = "part int, counts binary"
-    counts = (
-        documents.select("text")
-        .mapInPandas(count, schema)
-        .withColumn("turn", F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK))
-        .groupBy("part", "turn")
-        .applyInPandas(add, schema)
-        .groupBy("part")
-        .applyInPandas(add, schema)
-    )
-    total = np.ones(1 << SKETCH_BITS, dtype=np.int64)
-    for part, data in counts.collect():  # fixed size: one counter per slot
-        total[part * _SLICE : (part + 1) * _SLICE] += np.frombuffer(data, dtype=np.int64)
+            yield from counter_parts(total, 0)
+
+    total = 1 + summed_counters(documents.select("text").mapInPandas(count, COUNTER_PARTS), 1 << SKETCH_BITS)[0]
     return (2 * np.log2(total)).astype(np.uint8)
 
 

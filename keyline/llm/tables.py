@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ from pyspark.sql import functions as F
 from keyline.session import work_path
 
 
+# Counters of one task in slices, with the number of rows that it has counted.
+COUNTER_PARTS = "part int, counts binary, n_rows long"
+_SLICE = 1 << 14
+# Partial counters added up by one task.
+_COUNTERS_PER_TASK = 256
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to the shared working folder and read it back.
 
@@ -33,10 +41,12 @@ def split_by(df: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 22) -> tu
     slot = F.pmod(F.xxhash64(ids.columns[0]), F.lit(bits))
     words = ids.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("long").alias("word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bitmap"))
-    marked = df.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(bits))).withColumn("word", (F.col("slot") / 64).cast("long"))
+    # The rows travel in one column, so that no name of theirs clashes with the names used here.
+    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+    marked = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), slot.alias("slot"), (slot / 64).cast("long").alias("word"))
     marked = marked.join(F.broadcast(words), "word", "left")
     hit = F.expr("coalesce(getbit(bitmap, cast(slot % 64 as int)), 0) = 1")
-    return marked.where(hit).select(df.columns), marked.where(~hit).select(df.columns)
+    return marked.where(hit).select("row.*"), marked.where(~hit).select("row.*")
 
 
 def likely_in(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
@@ -100,3 +110,26 @@ def components(edges: DataFrame) -> DataFrame:
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
     )
+
+
+def counter_parts(counts: np.ndarray, n_rows: int) -> Iterator[pd.DataFrame]:
+    """Counters in the form that ``summed_counters`` adds up."""
+    parts = counts.reshape(-1, _SLICE)
+    yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts], "n_rows": n_rows})
+
+
+def summed_counters(parts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """The sum of every task's counters, and of their rows; ``size`` numbers reach the driver."""
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(_SLICE, dtype=np.int64)
+        for counts in group["counts"]:
+            total += np.frombuffer(counts, dtype=np.int64)
+        return pd.DataFrame({"part": group["part"].iloc[:1], "counts": [total.tobytes()], "n_rows": [group["n_rows"].sum()]})
+
+    turns = parts.withColumn("turn", F.floor(F.spark_partition_id() / _COUNTERS_PER_TASK)).groupBy("part", "turn")
+    sums = turns.applyInPandas(add, COUNTER_PARTS).groupBy("part").applyInPandas(add, COUNTER_PARTS)
+    total, n_rows = np.zeros(size, dtype=np.int64), 0
+    for part, counts, n_rows in sums.collect():
+        total[part * _SLICE : (part + 1) * _SLICE] = np.frombuffer(counts, dtype=np.int64)
+    return total, n_rows

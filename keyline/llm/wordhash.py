@@ -13,7 +13,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 # Texts are hashed together until their bytes reach this size, which bounds a task's memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
