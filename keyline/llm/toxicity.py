@@ -17,11 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.llm.tables import COUNTER_PARTS, counter_parts, summed_counters
 from keyline.llm.wordhash import chunks, mix
 
 # Letters per group; groups may begin or end at a word's edge.
 GROUP_BYTES = 5
 SLOT_BITS = 20
+# Unlabelled texts that one model is trained on.
+TEXTS_PER_SET = 20_000
 
 _PLAIN = np.full(256, 32, dtype=np.uint8)
 _PLAIN[128:] = np.arange(128, 256)
@@ -53,85 +56,121 @@ def group_slots(data: np.ndarray) -> np.ndarray:
     return (mix(joined) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _distinct_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        found = []
-        for _, data, ends in chunks(rows["text"].tolist()):
-            slots, begin = group_slots(data), 0
-            for end in ends.tolist():
-                found.append(np.unique(slots[begin : end - GROUP_BYTES + 1]).astype(np.int32).tobytes())
-                begin = end
-        yield pd.DataFrame({"toxic": rows["toxic"], "slots": found})
+def _distinct_slots(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The letter groups of every text, each once."""
+    for _, data, ends in chunks(texts):
+        slots, begin = group_slots(data), 0
+        for end in ends.tolist():
+            # A text that is shorter than a group has none.
+            yield np.unique(slots[begin : max(begin, end - GROUP_BYTES + 1)])
+            begin = end
+
+
+def _texts_with_group(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many texts each letter group occurs, and the number of texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, texts = np.zeros(1 << SLOT_BITS, np.int64), 0
+        for rows in batches:
+            for slots in _distinct_slots(rows["text"].tolist()):
+                total[slots] += 1
+            texts += len(rows)
+        if texts:
+            yield from counter_parts(total, texts)
+
+    return summed_counters(documents.select("text").mapInPandas(count, COUNTER_PARTS), 1 << SLOT_BITS)
 
 
 def train(
     documents: DataFrame,
     labels: DataFrame,
     max_toxic: int = 2000,
-    max_unlabelled: int = 5000,
     prior: float | None = None,
     steps: int = 400,
 ) -> Model:
-    """Train on the labelled rows given and on unlabelled texts of ``documents``.
+    """Train on confirmed toxic texts and on all texts of ``documents``, as unlabelled ones.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0, 1 or null); of it, only
     confirmed toxic rows and the share of toxic rows (the class prior, unless
-    given) are used.  Texts are sampled in hash order of their ``doc_id``, at
-    most ``max_toxic`` and ``max_unlabelled``.  Without toxic texts every score
-    is the prior.
+    given) are used.  The toxic texts are at most ``max_toxic``, in hash order
+    of their ``doc_id``.  Without toxic texts every score is the prior.
+
+    Letter groups are chosen by how often they occur in all texts.  The texts,
+    reduced to the chosen groups, are dealt into random sets of bounded size;
+    a model is trained on each, and their weights are averaged.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     if prior is None:
         prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     prior = min(max(prior, 1e-3), 0.5)
-    toxic = known.where("toxic = 1").select("doc_id", F.lit(1).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_toxic)
-    any_text = documents.select("doc_id", F.lit(0).alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_unlabelled)
-    chosen = F.broadcast(toxic.unionByName(any_text))  # bounded by the two limits
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id").mapInPandas(_distinct_slots, "toxic int, slots binary")
-    rows = sample.toPandas()
-    return _fit(
-        [np.frombuffer(x, np.int32) for x in rows["slots"]], rows["toxic"].to_numpy(dtype=bool), prior, steps
-    )
-
-
-def _fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int) -> Model:
-    """Non-negative positive-unlabelled logistic regression by gradient steps."""
     base = Model(np.empty(0, np.int64), np.empty(0), float(np.log(prior / (1 - prior))))
-    n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
-    if not n_toxic or not n_other:
+    chosen = known.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_toxic)
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").toPandas()["text"].tolist()
+    toxic = list(_distinct_slots(texts))
+    if not toxic:
         return base
+    in_toxic = np.bincount(np.concatenate(toxic), minlength=1 << SLOT_BITS) / len(toxic)
+    counts, n_texts = _texts_with_group(documents)
+    in_all = counts / n_texts
     # Keep the groups that toxic texts have clearly more often than texts in general.
-    in_toxic, in_other = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
-    for slots, is_toxic in zip(texts, toxic, strict=True):
-        (in_toxic if is_toxic else in_other)[slots] += 1
-    in_toxic, in_other = in_toxic / n_toxic, in_other / n_other
-    noise = np.sqrt((in_other + 1 / n_other) * (1 / n_toxic + 1 / n_other))
-    slots = np.flatnonzero((in_toxic - in_other > 6 * noise) & (in_toxic > 2 * in_other))
+    noise = np.sqrt((in_all + 1 / n_texts) * (1 / len(toxic) + 1 / n_texts))
+    slots = np.flatnonzero((in_toxic - in_all > 6 * noise) & (in_toxic > 2 * in_all))
     if not len(slots):
         return base
-    column_of = np.full(1 << SLOT_BITS, -1)
+    column_of = np.full(1 << SLOT_BITS, -1, np.int32)
     column_of[slots] = np.arange(len(slots))
-    columns = [c[c >= 0] for c in (column_of[t] for t in texts)]
-    row, column = np.repeat(np.arange(len(texts)), [len(c) for c in columns]), np.concatenate(columns)
-    weights, bias = np.zeros(len(slots)), base.bias
-    speed, speed_bias = np.zeros(len(slots)), 0.0
+    shared = documents.sparkSession.sparkContext.broadcast((column_of, [_present(column_of, t) for t in toxic]))
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [_present(shared.value[0], t).tobytes() for t in _distinct_slots(rows["text"].tolist())]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "columns": found})
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        others = [np.frombuffer(c, np.int32) for c in rows["columns"]]
+        weights, bias = _fit(shared.value[1], others, len(slots), prior, steps)
+        return pd.DataFrame({"column": np.arange(-1, len(slots)), "weight": np.r_[bias, weights]})
+
+    n_sets = -(-n_texts // TEXTS_PER_SET)
+    dealt = documents.select("doc_id", "text").mapInPandas(reduce, "doc_id long, columns binary")
+    sets = dealt.select(F.pmod(F.xxhash64("doc_id", "columns"), F.lit(n_sets)).alias("set"), "columns").groupBy("set")
+    mean = sets.applyInPandas(fit, "column int, weight double").groupBy("column").agg(F.avg("weight").alias("weight"))
+    found = mean.toPandas().sort_values("column")["weight"].to_numpy()  # one row for each chosen group
+    shared.unpersist()
+    return Model(slots, found[1:], float(found[0]))
+
+
+def _present(column_of: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    columns = column_of[slots]
+    return columns[columns >= 0]
+
+
+def _fit(
+    toxic: list[np.ndarray], others: list[np.ndarray], n_columns: int, prior: float, steps: int
+) -> tuple[np.ndarray, float]:
+    """Non-negative positive-unlabelled logistic regression by gradient steps: weights and bias."""
+    texts, n_toxic, n_other = [*toxic, *others], len(toxic), len(others)
+    is_toxic = np.arange(len(texts)) < n_toxic
+    row, column = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
+    weights, bias = np.zeros(n_columns), float(np.log(prior / (1 - prior)))
+    speed, speed_bias = np.zeros(n_columns), 0.0
     for step in range(steps):
         margin = bias + np.bincount(row, weights[column], minlength=len(texts))
         p = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         # Losses for calling a text clean; the toxic part of the unlabelled ones is taken out again.
         as_clean = np.logaddexp(0, margin)
-        negative = as_clean[~toxic].mean() - prior * as_clean[toxic].mean()
-        gradient = np.where(toxic, -prior * p / n_toxic, p / n_other)
+        negative = as_clean[~is_toxic].mean() - prior * as_clean[is_toxic].mean()
+        gradient = np.where(is_toxic, -prior * p / n_toxic, p / n_other)
         if negative < 0:
             gradient = -gradient
         else:
-            gradient = gradient + np.where(toxic, prior * (p - 1) / n_toxic, 0)
-        push = np.bincount(column, gradient[row], minlength=len(slots)) + 1e-4 * weights
+            gradient = gradient + np.where(is_toxic, prior * (p - 1) / n_toxic, 0)
+        push = np.bincount(column, gradient[row], minlength=n_columns) + 1e-4 * weights
         speed = 0.9 * speed + push
         speed_bias = 0.9 * speed_bias + gradient.sum()
         rate = 2.0 / (1 + step / 100)
         weights, bias = weights - rate * speed, bias - rate * speed_bias
-    return Model(slots, weights, float(bias))
+    return weights, float(bias)
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
