@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.llm.tables import tidy
 from keyline.llm.wordhash import chunks, hash_words, mix
 
 # Items that one pass over the documents looks for.
@@ -164,5 +165,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
                         out.append((ids[first + text], *rest))
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "first_word", "end_word", "edits"], dtype="int64")
 
-        found = found.unionByName(documents.select("doc_id", "text").mapInPandas(search, schema))
+        found = found.unionByName(documents.select("doc_id", "text").mapInPandas(tidy(search), schema))
     return found

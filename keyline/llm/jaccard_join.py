@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import COUNTER_PARTS, components, counter_parts, likely_in, stored, summed_counters, whole_groups
+from keyline.llm.tables import COUNTER_PARTS, components, counter_parts, likely_in, stored, summed_counters, tidy, whole_groups
 from keyline.llm.wordhash import shingle_hashes
 
 # Counters of the frequency sketch; they set the order only, never the result.
@@ -54,7 +54,7 @@ def _frequency_classes(documents: DataFrame) -> np.ndarray:
         if total.any():
             yield from counter_parts(total, 0)
 
-    total = 1 + summed_counters(documents.select("text").mapInPandas(count, COUNTER_PARTS), 1 << SKETCH_BITS)[0]
+    total = 1 + summed_counters(documents.select("text").mapInPandas(tidy(count), COUNTER_PARTS), 1 << SKETCH_BITS)[0]
     return (2 * np.log2(total)).astype(np.uint8)
 
 
@@ -86,7 +86,7 @@ def _described(documents: DataFrame, classes: Broadcast, percent: int) -> DataFr
             yield pd.DataFrame(rows, columns=["doc_id", "n", "mark", "parity", "first"])
 
     return documents.select("doc_id", "text").mapInPandas(
-        build, "doc_id long, n long, mark binary, parity binary, first array<long>"
+        tidy(build), "doc_id long, n long, mark binary, parity binary, first array<long>"
     )
 
 
@@ -98,7 +98,7 @@ def _full_sets(documents: DataFrame, ids: DataFrame, classes: Broadcast) -> Data
             sets = [_ordered(h, classes.value).view(np.int64) for h in shingle_hashes(batch["text"].tolist())]
             yield pd.DataFrame({"doc": batch["doc_id"], "tokens": sets})
 
-    return likely_in(documents.select("doc_id", "text"), "doc_id", ids).mapInPandas(build, "doc long, tokens array<long>")
+    return likely_in(documents.select("doc_id", "text"), "doc_id", ids).mapInPandas(tidy(build), "doc long, tokens array<long>")
 
 
 def _parity(tokens: np.ndarray) -> bytes:
@@ -127,7 +127,7 @@ def _close_enough(pairs: DataFrame, percent: int) -> DataFrame:
                 sizes = (part["na"] + part["nb"]).to_numpy()
                 yield part[(sizes - apart) * (100 + percent) >= 2 * percent * sizes][["a", "b"]]
 
-    return pairs.mapInPandas(keep, "a long, b long")
+    return pairs.mapInPandas(tidy(keep), "a long, b long")
 
 
 def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, classes: Broadcast, percent: int) -> DataFrame:
@@ -158,7 +158,7 @@ def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame, classes: Bro
         probes.unionByName(members)
         .repartition("a", "turn")
         .sortWithinPartitions("a", "turn", F.col("b").isNotNull(), "tokens")
-        .mapInPandas(lambda batches: _walk_tree(batches, percent), "a long, b long")
+        .mapInPandas(tidy(lambda batches: _walk_tree(batches, percent)), "a long, b long")
     )
 
 
@@ -247,7 +247,7 @@ def _unconnected_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, pe
         .select(*keys, "block", "doc", "n", "component", "parity")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
-        .mapInPandas(compare, "a long, b long")
+        .mapInPandas(tidy(compare), "a long, b long")
         .distinct()
     )
 

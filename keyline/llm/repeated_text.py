@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import split_by, stored
+from keyline.llm.tables import split_by, stored, tidy
 from keyline.llm.wordhash import mix
 
 GROUP_BYTES = 64
@@ -132,7 +132,7 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
                 )
 
     return documents.select("doc_id", "text").mapInPandas(
-        build, "key long, one long, two long, before int, after int, early long, doc_id long, start long, uses long"
+        tidy(build), "key long, one long, two long, before int, after int, early long, doc_id long, start long, uses long"
     )
 
 
@@ -199,7 +199,7 @@ def _repeated_suffixes(documents: DataFrame, runs: DataFrame, length: int) -> Da
             yield pd.DataFrame(np.concatenate(held, axis=1).T, columns=columns)
 
     columns = ["lead", "rest", "doc_id", "start"]
-    listed = texts.join(wanted, "doc_id").mapInPandas(suffixes, "lead long, rest long, doc_id long, start long")
+    listed = texts.join(wanted, "doc_id").mapInPandas(tidy(suffixes), "lead long, rest long, doc_id long, start long")
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket = pd.concat([pd.DataFrame(columns=columns, dtype=np.int64), *batches], ignore_index=True)
@@ -219,7 +219,7 @@ def _repeated_suffixes(documents: DataFrame, runs: DataFrame, length: int) -> Da
 
     marked = stored(
         listed.repartitionByRange(*columns).mapInPandas(
-            neighbours, "lead long, rest long, doc_id long, start long, again boolean, edge boolean"
+            tidy(neighbours), "lead long, rest long, doc_id long, start long, again boolean, edge boolean"
         ),
         "neighbours",
     )
@@ -281,7 +281,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     touched, clean = split_by(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id", spans.select("doc_id"))
     zero = F.lit(0).cast("long")
-    return touched.join(spans, "doc_id", "left").mapInPandas(cut, schema).unionByName(
+    return touched.join(spans, "doc_id", "left").mapInPandas(tidy(cut), schema).unionByName(
         clean.select(
             "doc_id",
             F.col("text").cast("binary").alias("kept"),

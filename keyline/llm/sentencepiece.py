@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from keyline.llm.tables import tidy
 from keyline.llm.wordhash import mix
 
 SPACE = "▁"
@@ -244,5 +245,5 @@ def tokenize(documents: DataFrame, model: bytes) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "token_ids": ids, "n_tokens": [len(i) for i in ids], "restored": same})
 
     return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, token_ids array<int>, n_tokens long, restored boolean"
+        tidy(run), "doc_id long, token_ids array<int>, n_tokens long, restored boolean"
     )

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.tables import COUNTER_PARTS, counter_parts, summed_counters
+from keyline.llm.tables import COUNTER_PARTS, counter_parts, summed_counters, tidy
 from keyline.llm.wordhash import chunks, mix
 
 # Letters per group; groups may begin or end at a word's edge.
@@ -78,7 +78,7 @@ def _texts_with_group(documents: DataFrame) -> tuple[np.ndarray, int]:
         if texts:
             yield from counter_parts(total, texts)
 
-    return summed_counters(documents.select("text").mapInPandas(count, COUNTER_PARTS), 1 << SLOT_BITS)
+    return summed_counters(documents.select("text").mapInPandas(tidy(count), COUNTER_PARTS), 1 << SLOT_BITS)
 
 
 def train(
@@ -132,7 +132,7 @@ def train(
         return pd.DataFrame({"column": np.arange(-1, len(slots)), "weight": np.r_[bias, weights]})
 
     n_sets = -(-n_texts // TEXTS_PER_SET)
-    dealt = documents.select("doc_id", "text").mapInPandas(reduce, "doc_id long, columns binary")
+    dealt = documents.select("doc_id", "text").mapInPandas(tidy(reduce), "doc_id long, columns binary")
     sets = dealt.select(F.pmod(F.xxhash64("doc_id", "columns"), F.lit(n_sets)).alias("set"), "columns").groupBy("set")
     mean = sets.applyInPandas(fit, "column int, weight double").groupBy("column").agg(F.avg("weight").alias("weight"))
     found = mean.toPandas().sort_values("column")["weight"].to_numpy()  # one row for each chosen group
@@ -195,4 +195,4 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             margin = shared.value.bias + np.concatenate(margins)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "score": 1 / (1 + np.exp(-np.clip(margin, -30, 30)))})
 
-    return documents.select("doc_id", "text").mapInPandas(apply, "doc_id long, score double")
+    return documents.select("doc_id", "text").mapInPandas(tidy(apply), "doc_id long, score double")
