@@ -15,15 +15,16 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never text for a reader.
 HIDDEN_TAGS = frozenset("head script style noscript template iframe object svg math canvas audio video select textarea button".split())
-# Elements around the main text, by tag and by words of their class, id or role.
+# Elements around the main text, by tag and by whole names in their class, id or role.
 SIDE_TAGS = frozenset("nav header footer aside form dialog menu".split())
-SIDE_WORDS = frozenset(
+SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar aside widget "
     "comment comments commentlist disqus reply replies respond cookie cookies consent notice notices alert "
     "newsletter subscribe signup popup modal share sharing social related search form contentinfo complementary".split()
 )
-_WORDS = re.compile(r"[a-z]+")
+# Inside the main text these hold its title.
+HEADERS = frozenset(["header", "masthead"])
 _WHITE = re.compile(r"\s+")
 
 
@@ -79,11 +80,13 @@ class _Blocks(HTMLParser):
                     self.pop()
                 self.pop()
             self.end_block()
-        words = set()
+        names = {tag} & SIDE_TAGS
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                words.update(_WORDS.findall(value.lower()))
-        side = self.main_only and tag not in ("body", "html") and (tag in SIDE_TAGS or not words.isdisjoint(SIDE_WORDS))
+                names |= SIDE_NAMES.intersection(value.lower().split())
+        if self.open[-1][3]:
+            names -= HEADERS
+        side = self.main_only and tag not in ("body", "html") and bool(names)
         hidden = self.open[-1][2] or tag in HIDDEN_TAGS or side
         main = self.open[-1][3] or (tag in ("article", "main") and not hidden)
         self.open.append((tag, len(self.blocks), hidden, main))
@@ -103,15 +106,17 @@ class _Blocks(HTMLParser):
 
 
 def blocks(html: str | None, main_only: bool) -> list[tuple[str, list[int]]]:
-    """The page's text blocks, each with the hashes of the elements that hold it, but for article and main.
+    """The page's text blocks, each with the hashes of the elements that hold it.
 
     White space inside a block becomes one space.  With ``main_only``, menus,
     headers, sidebars, adverts, forms, comments and the like are left out, and
     if the page has article or main elements, so is everything around those.
+    What such an element holds belongs to the text, however often it recurs, and
+    has no hashes.
     """
     parser = _Blocks(main_only)
     parser.feed(html or "")
     parser.close()
     if main_only and any(parser.in_main):
-        return [b for b, inside in zip(parser.blocks, parser.in_main, strict=True) if inside]
+        return [(text, []) for (text, _), inside in zip(parser.blocks, parser.in_main, strict=True) if inside]
     return parser.blocks
