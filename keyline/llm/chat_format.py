@@ -1,9 +1,9 @@
 """Conversations as training text: ``<s>role[INST]text</s>`` for every turn.
 
-Texts can hold the template's own control strings.  A turn is therefore read
-back with the parser before it is written; where that does not give the same
-text, a backslash goes into each control string, which the parser takes out
-again.  Everything is plain Spark SQL.
+Texts can hold the template's own control strings.  Every written turn is
+therefore parsed and compared with its source.  Where they differ, a backslash
+goes into each control string, which the parser takes out again, and the turn is
+compared once more.  Everything is plain Spark SQL.
 """
 
 from __future__ import annotations
@@ -24,10 +24,17 @@ def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
-def _written(text: Column) -> Column:
-    """The text itself if it reads back unchanged, else its escaped form."""
-    conflict = text.rlike(r"[<\[]" + _CONTROL) | (_unescaped(text) != text)
-    return F.when(conflict, _escaped(text)).otherwise(text)
+def _written(role: Column, text: Column) -> Column:
+    """One turn (head, body) as it is written: as it stands if the parser gives it back, else escaped."""
+
+    def reads_back(head: Column, body: Column) -> Column:
+        said = F.struct(role.alias("role"), text.alias("text"))
+        return F.coalesce(read_turns(F.concat(head, body, F.lit(CLOSE))) == F.array(said), F.lit(False))
+
+    plain, escaped = ((F.concat(F.lit(OPEN), f(role), F.lit(SPLIT)), f(text)) for f in (lambda c: c, _escaped))
+    pairs = [F.struct(head.alias("head"), body.alias("body")) for head, body in (plain, escaped)]
+    lost = F.raise_error(F.lit("a turn does not read back")).cast("struct<head: string, body: string>")
+    return F.when(reads_back(*plain), pairs[0]).when(reads_back(*escaped), pairs[1]).otherwise(lost)
 
 
 def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
@@ -41,8 +48,8 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
     said = (
         turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-        .withColumn("head", F.concat(F.lit(OPEN), _written(F.col("role")), F.lit(SPLIT)))
-        .withColumn("body", _written(F.col("text")))
+        .select("*", _written(F.col("role"), F.col("text")).alias("turn_text"))
+        .select("conv_id", "turn", "role", "text", "turn_text.*")
         .withColumn("place", F.row_number().over(order))
         .withColumn("size", F.length("head") + F.length("body") + len(CLOSE))
         .withColumn("end", F.sum("size").over(order.rowsBetween(W.unboundedPreceding, 0)))
@@ -57,16 +64,17 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
 
 
 def read_turns(formatted: Column | str) -> Column:
-    """The turns (role, text) of a formatted conversation."""
-    parts = F.split(formatted, CLOSE)
+    """The turns (role, text) of a formatted conversation; null for one with a control string out of place."""
+    parts = F.split(formatted, CLOSE, -1)
     parts = F.slice(parts, 1, F.size(parts) - 1)
-    return F.transform(
-        parts,
-        lambda part: F.struct(
-            _unescaped(F.regexp_extract(part, r"^<s>([\s\S]*?)\[INST\]", 1)).alias("role"),
-            _unescaped(F.regexp_replace(part, r"^<s>[\s\S]*?\[INST\]", "")).alias("text"),
-        ),
-    )
+
+    def turn(part: Column) -> Column:
+        head = F.regexp_extract(part, r"^<s>([\s\S]*?)\[INST\]", 1)
+        body = F.substring(part, F.length(head) + len(OPEN + SPLIT) + 1, F.length(part))
+        well_formed = part.startswith(OPEN) & (F.regexp_count(part, F.lit(r"[<\[]" + _CONTROL)) == 2)
+        return F.when(well_formed, F.struct(_unescaped(head).alias("role"), _unescaped(body).alias("text")))
+
+    return F.transform(parts, turn)
 
 
 def read_learned(formatted: Column | str, spans: Column | str) -> Column:
