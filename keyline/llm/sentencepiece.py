@@ -13,6 +13,7 @@ import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Distinct words that a task remembers, and cells of a table of substrings.
 _REMEMBERED = 200_000
 _CELLS = 1 << 20
+# Characters from which on a word's pairs are joined through a heap, in linear steps.
+_LONG_WORD = 128
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -134,6 +137,8 @@ class Model:
     def merged(self, found: np.ndarray) -> np.ndarray:
         """Joins of the best neighbouring pair in every word, until no pair is a piece."""
         rows, length, width = found.shape
+        if length >= _LONG_WORD:
+            return np.stack([self._merged_long(word) for word in found])
         starts = np.ones((rows, length), dtype=bool)
         cuts = np.tile(np.arange(length + 1), (rows, 1))
         active = np.arange(rows)
@@ -152,6 +157,28 @@ class Model:
             cuts = cuts[keep].reshape(len(active), -1)
         return starts
 
+    def _merged_long(self, found: np.ndarray) -> np.ndarray:
+        """The same joins in one long word, whose pairs wait in a heap, best and leftmost first."""
+        length, width = found.shape
+        starts = np.ones(length, dtype=bool)
+        before, after = list(range(-1, length)), [*range(1, length + 1), length]
+        first = np.flatnonzero(found[:-1, 1] >= 0) if width > 1 else np.empty(0, np.int64)
+        pairs = [(-s, at, at + 1, at + 2) for s, at in zip(self.scores[found[first, 1]].tolist(), first.tolist(), strict=True)]
+        heapify(pairs)
+        while pairs:
+            _, begin, middle, end = heappop(pairs)
+            # Skip pairs of which a part has been joined to something else.
+            if not (starts[begin] and starts[middle] and after[begin] == middle and after[middle] == end):
+                continue
+            starts[middle] = False
+            after[begin], before[end] = end, begin
+            for left, right in ((before[begin], begin), (begin, end)):
+                if left >= 0 and right < length and after[right] - left <= width:
+                    piece = int(found[left, after[right] - left - 1])
+                    if piece >= 0:
+                        heappush(pairs, (-float(self.scores[piece]), left, right, after[right]))
+        return starts
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Piece ids, as 32-bit integers, of words of any lengths."""
         by_length = defaultdict(list)

@@ -21,18 +21,21 @@ from keyline.llm.html_blocks import BLOCK_TAGS
 _CRLF = "\r\n"
 
 
-# What a plain-text reader does not see, and tags that end a line.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript|template|iframe|svg|textarea|select)\b.*?(?:</\1\s*>|$)", re.I | re.S)
+# What a plain-text reader does not see (without an end, all that follows), and tags that end a line.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|noscript|template|iframe|svg|textarea|select)\b.*?(?:</\1\s*>|$)", re.I | re.S)
 _LINE = re.compile(r"</?(?:{})\b[^>]*>".format("|".join(sorted(BLOCK_TAGS | {"br"}))), re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
-_LANGUAGE = re.compile(r"<html[^>]*\slang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\s[^>]*?href", re.I)
+_TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.I)
+_LANGUAGE = re.compile(r"<html[^<>]*\slang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINK = re.compile(r"<a\s[^<>]*?href", re.I)
 
 
 def plain_text(html: str) -> str:
     """The text of a page, one line for each block, with single spaces."""
-    text = _TAG.sub("", _LINE.sub("\0", re.sub(r"\s+", " ", _HIDDEN.sub("", html).replace("\0", " "))))
+    text = re.sub(r"\s+", " ", _HIDDEN.sub("", html).replace("\0", " "))
+    # No tag ends after the last bracket, so none is looked for there.
+    last = text.rfind(">") + 1
+    text = _TAG.sub("", _LINE.sub("\0", text[:last])) + text[last:]
     lines = (" ".join(line.split()) for line in unescape(text).split("\0"))
     return "\n".join(line for line in lines if line)
 

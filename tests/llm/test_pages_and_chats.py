@@ -20,17 +20,21 @@ def test_main_text(spark):
     around = "<nav>menu</nav><div class='ad'>buy</div>{}<div id='comments'><p>reader</p></div><footer>end</footer>"
     rows = [(1, "http://a.b/1", page(around.format(ARTICLE.format("<form>ask</form><script>x<p>y</script>")))), (2, None, None), (3, "x", "")]
     rows += [(4, "http://a.b/2", "plain < text"), (5, "http://a.b/3", page("<div>only</div><div class='sidebar'>no</div>"))]
-    # Twenty pages of one site with the same line inside the article.
-    rows += [(i, f"http://site/{i}", page(f"<main><p>Follow our site</p><p>own {i}</p></main>")) for i in range(10, 30)]
+    # Twenty pages of a site with the same line beside their own text, and of one with such a line inside the article.
+    rows += [(i, f"http://site/{i}", page(f"<div><p>Follow our site</p><p>own {i}</p></div>")) for i in range(10, 30)]
+    rows += [(i, f"http://news/{i}", page(f"<p>Menu</p><article><h2>Summary</h2><p>own {i}</p></article>")) for i in range(30, 50)]
+    # Names that only mention what is elsewhere on the page, and the title in a header of its own.
+    rows += [(6, "http://a.b/4", page("<header>site</header><div class='wrap has-sidebar'><article class='post no-comments'><header class='header'><h1>Title</h1></header><p>text</p><div class='x comments'>reader</div></article></div>"))]
     pages = spark.createDataFrame([(*r, "x", 0) for r in rows], "page_id long, url string, html string, host string, row int")
     got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
     assert got[1] == "Title & more\nFirst bold line\nSecond one\na\nb"
     assert (got[2], got[3], got[4], got[5]) == ("", "", "plain < text", "only")
     assert all(got[i] == f"own {i}" for i in range(10, 30)) and len(got) == len(rows)
+    assert all(got[i] == f"Summary\nown {i}" for i in range(30, 50)) and got[6] == "Title\ntext"
 
 
-def test_main_text_of_an_article_under_many_addresses(spark):
-    body = "<main><h1>Title</h1><p>Follow our site</p><p>{}</p></main>"
+def test_main_text_of_a_page_under_many_addresses(spark):
+    body = "<div><h1>Title</h1><p>Follow our site</p><p>{}</p></div>"
     rows = [(i, f"http://site/?from={i}", page(body.format("same") + f"<footer>{i}</footer>")) for i in range(30)]
     # On another host the copies lie among articles that share their first lines.
     rows += [(100 + i, f"http://other/{i}", page(body.format(max(i, 20)))) for i in range(35)]
@@ -187,6 +191,22 @@ def test_token_ids_equal_the_library(spark):
         assert r.token_ids == expected.encode(texts[r.doc_id] or "") and r.n_tokens == len(r.token_ids) and r.restored
 
 
+def test_long_words_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, known = sentencepiece.Model(sentencepiece.read_model(path)), library.SentencePieceProcessor(model_file=path)
+    rng = random.Random(3)
+    texts = ["a" * 999, "".join(rng.choices("etaoin", k=5000)), "".join(rng.choices("theandhrs\u00e9\u4e2d0", k=700)) + " x", "the" * 400]
+    assert [i.tolist() for i in model.encode(texts, {})] == known.encode(texts)
+    # One word of a million letters takes seconds, not days.
+    assert model.decode(model.encode(["".join(rng.choices("etaoinshr", k=1_000_000))], {})[0])
+
+
+def test_unclosed_tags_are_read_once():
+    assert warc.plain_text("<p>a</p><!-- b <p>c</p>") == "a" and warc.plain_text("a <b>c</b> < d <e") == "a c < d <e"
+    for tag in ("<!--", "<p ", "<script>", "<a "):
+        assert warc.plain_text("<p>x</p>" + tag * 250_000).startswith("x")
+
+
 def test_best_paths_equal_the_library():
     """A small unigram model, written by hand as the file format has it."""
 
