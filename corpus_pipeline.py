@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 
 from keyline.llm import decontaminate, jaccard_join, repeated_text, sentencepiece, toxicity
 from keyline.llm.queries import TOXIC_FROM, tokenizer_file
-from keyline.llm.tables import split_by, stored, without
+from keyline.llm.tables import split_by, stored, use_small_batches, without
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
+    use_small_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return without(docs, "doc_id", toxicity.score(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
+    use_small_batches(spark)
     groups = jaccard_join.near_duplicates(docs)
     return without(docs, "doc_id", groups.where("doc_id != component_id").select("doc_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of the texts."""
+    use_small_batches(spark)
 
     @F.pandas_udf("string")
     def as_text(kept: pd.Series) -> pd.Series:
@@ -49,12 +52,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
+    use_small_batches(spark)
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return without(docs, "doc_id", leaks.select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn the texts into token ids."""
+    use_small_batches(spark)
     return sentencepiece.tokenize(docs, sentencepiece.read_model(tokenizer_file()))
 
 

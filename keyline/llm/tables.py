@@ -19,6 +19,13 @@ COUNTER_PARTS = "part int, counts binary, n_rows long"
 _SLICE = 1 << 14
 # Partial counters added up by one task.
 _COUNTERS_PER_TASK = 256
+# Texts that a task hands to Python at a time; a batch is held several times over, in Python and beside the heap.
+BATCH_ROWS = 1_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the memory of tasks that read whole texts in Python, for all later jobs of this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def tidy(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

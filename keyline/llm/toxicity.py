@@ -56,16 +56,25 @@ def group_slots(data: np.ndarray) -> np.ndarray:
     return (mix(joined) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _distinct_slots(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """The letter groups of every text, each once."""
+def _slots(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The letter groups of every text, in text order with repeats."""
     for _, data, ends in chunks(texts):
         slots, begin = group_slots(data), 0
         for end in ends.tolist():
             # A text that is shorter than a group has none.
-            yield np.unique(slots[begin : max(begin, end - GROUP_BYTES + 1)])
+            yield slots[begin : max(begin, end - GROUP_BYTES + 1)]
             begin = end
 
 
+def _distinct_slots(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The letter groups of every text, each once."""
+    last = np.empty(1 << SLOT_BITS, np.int32)
+    for slots in _slots(texts):
+        place = np.arange(len(slots), dtype=np.int32)
+        last[slots] = place
+        yield slots[last[slots] == place]
+
+
 def _texts_with_group(documents: DataFrame) -> tuple[np.ndarray, int]:
     """In how many texts each letter group occurs, and the number of texts."""
 
@@ -123,7 +132,7 @@ def train(
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [_present(shared.value[0], t).tobytes() for t in _distinct_slots(rows["text"].tolist())]
+            found = [np.unique(_present(shared.value[0], t)).tobytes() for t in _slots(rows["text"].tolist())]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "columns": found})
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
