@@ -1,15 +1,17 @@
 """Nearest neighbours by balanced posting lists.
 
-Vectors lie in lists around centroids.  A vector near the border of several
-lists is in each of them, a list that is too long is split, and a query is
-compared with all centroids and reads the lists whose distance is within a ratio
-of the nearest ones that hold enough vectors.  The nearest list is read first; its k-th best score is a
-bound that candidates of the other lists must reach.
+Vectors lie in lists around centroids, which are fitted so that the lists are
+about equally long.  A vector near the border of several lists is in each of
+them.  A query walks a graph over the centroids and reads the lists whose
+distance is within a ratio of the nearest ones that hold enough vectors.  The
+nearest list is read first; its k-th best score is a bound that candidates of
+the other lists must reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ MAX_LISTS = 4_096
 # Vectors and queries that one task multiplies at a time.
 BLOCK_VECTORS = 2_048
 BLOCK_QUERIES = 1_024
+# Centroids that a walk through the graph visits at least.
+LEAST_VISITS = 32
 
 
 def _apart(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -52,7 +56,7 @@ def fit_centroids(sample: np.ndarray, lists: int, turns: int = 8, seed: int = 7)
     sample = np.unique(sample, axis=0)
     centroids = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)].copy()
     for turn in range(turns):
-        near = _apart(sample, centroids).argmin(1)
+        near = np.concatenate([_apart(some, centroids).argmin(1) for some in np.split(sample, range(BLOCK_VECTORS, len(sample), BLOCK_VECTORS))])
         sizes = np.bincount(near, minlength=len(centroids))
         sums = np.stack([np.bincount(near, sample[:, d], minlength=len(centroids)) for d in range(sample.shape[1])], 1)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
@@ -65,24 +69,63 @@ def fit_centroids(sample: np.ndarray, lists: int, turns: int = 8, seed: int = 7)
     return centroids
 
 
-def lists_to_read(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, k: int, ratio: float) -> list[list[int]]:
-    """The lists to read for each query, nearest first.
+class CentroidGraph:
+    """Links between centroids, along which every one can be reached from every other.
 
-    The nearest lists that together hold more than ``k`` vectors, one of which
-    may be the query itself, set a distance; lists up to ``ratio`` times as far
-    are read.  Every centroid is compared, so that no group of lists is out of
-    reach.  ``sizes`` counts each vector once, in the list nearest to it.
+    A centroid is linked to its nearest one, then to the nearest of those that
+    are not closer to one it is linked to already, and so on.  Whoever is left
+    out is closer to a linked centroid, so steps in its direction never end
+    before it, also where groups of lists lie far apart.
     """
-    found = []
-    for at in range(0, len(queries), BLOCK_QUERIES):
-        apart = _apart(queries[at : at + BLOCK_QUERIES], centroids)
-        order = np.argsort(apart, axis=1, kind="stable")
-        apart = np.take_along_axis(apart, order, 1)
-        short = (np.cumsum(sizes[order], 1) <= k).sum(1)
-        enough = np.minimum(short, len(centroids) - 1)[:, None]
-        read = (apart <= ratio * np.take_along_axis(apart, enough, 1)).sum(1)
-        found += [lists[:n].tolist() for lists, n in zip(order, read, strict=True)]
-    return found
+
+    def __init__(self, centroids: np.ndarray, sizes: np.ndarray) -> None:
+        self.centroids, self.sizes, self.links = centroids, sizes, []
+        apart = _apart(centroids, centroids)
+        apart = np.maximum(apart, apart.T)
+        for here, row in enumerate(apart):
+            left, links = row.copy(), []
+            left[here] = np.inf
+            while (near := int(left.argmin())) != here and left[near] < np.inf:
+                links.append(near)
+                left[apart[near] < row] = np.inf
+                left[near] = np.inf
+            self.links.append(np.array(links, dtype=np.int64))
+        self.start = int(apart.sum(1).argmin()) if len(apart) else 0
+
+    def lists_to_read(self, query: np.ndarray, k: int, ratio: float) -> list[int]:
+        """The lists to read for a query, nearest first.
+
+        The nearest lists that together hold more than ``k`` vectors, one of
+        which may be the query itself, set a distance; lists up to ``ratio``
+        times as far are read.  The walk goes on until no open centroid is so near.
+        """
+        seen = np.zeros(len(self.centroids), dtype=bool)
+        visited, lists, limit = [], [], np.inf
+        ahead = np.array([self.start])
+        waiting: list[tuple[float, int]] = []
+        while True:
+            seen[ahead] = True
+            steps = self.centroids[ahead] - query
+            for entry in zip(np.sqrt((steps * steps).sum(1)).tolist(), ahead.tolist(), strict=True):
+                heappush(waiting, entry)
+            if not waiting or (len(visited) >= LEAST_VISITS and waiting[0][0] > limit):
+                break
+            apart, here = heappop(waiting)
+            visited.append(apart)
+            lists.append(here)
+            if len(visited) >= LEAST_VISITS:
+                limit = self._limit(visited, lists, k, ratio)
+            ahead = self.links[here][~seen[self.links[here]]]
+        limit = self._limit(visited, lists, k, ratio)
+        return [here for apart, here in sorted(zip(visited, lists, strict=True)) if apart <= limit]
+
+    def _limit(self, visited: list[float], lists: list[int], k: int, ratio: float) -> float:
+        """How far lists are read, given those visited; without end while they hold too few vectors."""
+        apart = np.array(visited)
+        order = np.argsort(apart, kind="stable")
+        held = np.cumsum(self.sizes[np.array(lists)[order]])
+        enough = int(np.searchsorted(held, k, "right"))
+        return ratio * float(apart[order[enough]]) if enough < len(order) else np.inf
 
 
 def nearest(
@@ -123,7 +166,7 @@ def nearest(
         for rows in batches:
             if not len(rows):
                 continue
-            found = lists_to_read(_on_sphere(rows["embedding"], None), shared.value, sizes, k, ratio)
+            found = [graph.value.lists_to_read(q, k, ratio) for q in _on_sphere(rows["embedding"], None)]
             places = [list(range(len(lists))) for lists in found]
             each = rows.assign(list=found, place=places).explode(["list", "place"]).dropna(subset="list")
             yield each.astype({"list": "int64", "place": "int64"})
@@ -137,6 +180,7 @@ def nearest(
     sizes = np.zeros(len(centroids), dtype=np.int64)
     for row in posted.where("place = 0").groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
+    graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph(centroids, sizes))  # MAX_LISTS centroids at most
     routed = listed(asked, route)
     keys = ["list", "v", "q"]
 

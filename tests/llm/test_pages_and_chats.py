@@ -130,6 +130,22 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(vectors.where("vec_id > 8999 and vec_id < 9080"), vectors).count() == 0
 
 
+def test_walks_find_the_nearest_lists():
+    rng = np.random.default_rng(4)
+    # Two groups far apart, one of them very dense, and equal centroids.
+    centroids = np.concatenate([rng.normal(size=(300, 12)), 50 + 1e-3 * rng.normal(size=(200, 12)), np.zeros((40, 12))])
+    graph = vector_search.CentroidGraph(centroids, np.full(len(centroids), 7))
+    hits = total = 0
+    for query in np.concatenate([rng.normal(size=(60, 12)), 50 + 1e-3 * rng.normal(size=(60, 12))]):
+        apart = np.sqrt(((centroids - query) ** 2).sum(1))
+        near = set(np.flatnonzero(apart <= 1.1 * np.sort(apart)[2]).tolist())
+        hits, total = hits + len(near & set(graph.lists_to_read(query, 20, 1.1))), total + len(near)
+    assert hits >= 0.97 * total
+    # Empty lists are passed until enough vectors are found.
+    few = vector_search.CentroidGraph(centroids, np.eye(1, len(centroids), 320, dtype=int)[0] * 30)
+    assert few.lists_to_read(centroids[0], 20, 1.0)[-1] == 320
+
+
 def test_nearest_vectors_inside_a_group_of_near_copies(spark):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(6000, 64))
