@@ -88,6 +88,39 @@ def test_delivery_and_sets_match_sequential_model(spark, seed, width):
             assert reach[o] == per_update.get(o, 0)
 
 
+def _generated_rows(plan):
+    """Rows that the explodes of an executed plan have made."""
+    name = plan.nodeName()
+    below = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage") else []
+    children = plan.children()
+    below += [children.apply(i) for i in range(children.size())]
+    own = plan.metrics().apply("numOutputRows").value() if name == "Generate" else 0
+    return own + sum(_generated_rows(node) for node in below)
+
+
+def test_follower_lists_of_a_popular_user(spark):
+    # User 0 posts 300 updates while 500 others come and go; each update has a set of its own.
+    rnd = random.Random(5)
+    rows = [("Follow", u, 0) for u in range(1, 501)]
+    for _ in range(300):
+        rows += [("Update", 0, None), (rnd.choice(["Follow", "Unfollow"]), rnd.randrange(520), 0)]
+    rows += [("Update", 7, None), ("Follow", 0, 7), ("Update", 7, None)]
+    df = B.messages(spark, [(i, i + 1, *row) for i, row in enumerate(rows)])
+    lists = M.follower_lists_at(df.filter("kind = 'Update'"), df, "from_user")
+    got = {r.offset: (r.followers, r.follower_count) for r in lists.collect()}
+    sets, want = {}, {}
+    for i, (kind, a, b) in enumerate(rows):
+        if kind == "Update":
+            want[i] = (sorted(sets.get(a, ())), len(sets.get(a, ())))
+        elif kind == "Follow":
+            sets.setdefault(b, set()).add(a)
+        else:
+            sets[b].discard(a)
+    assert got == want
+    # The sets have some 100,000 entries, but not each is a row of its own on the way.
+    assert 0 < _generated_rows(lists._jdf.queryExecution().executedPlan()) < sum(n for _, n in want.values()) / 10
+
+
 def test_kth_smallest_narrows_without_collecting_everything(spark):
     df = spark.range(0, 200_000).withColumn("v", (F.col("id") * 7919) % 200_003)
     values = sorted(r.v for r in df.select("v").collect())
