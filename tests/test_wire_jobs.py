@@ -118,3 +118,10 @@ def test_influence_of_the_feed(spark, sf0001):
     links = [(f, r.followee) for r in feed.follower_table(spark, sf0001).collect() for f in r.followers]
     got = {r.user_id: r.influence for r in feed.user_influence(spark, sf0001).collect()}
     assert got == pytest.approx(exact_influence(links), rel=1e-3)
+
+
+def test_influence_settles_soon_where_links_run_back_and_forth(spark):
+    # A star and a ring of four: influence circles in both of them.
+    links = [link for i in range(1, 40) for link in ((0, i), (i, 0))] + [(50, 51), (51, 52), (52, 53), (53, 50), (60, 50), (60, 0)]
+    scored = influence(spark.createDataFrame(links, "follower long, followee long"), max_steps=60)
+    assert {r.user_id: r.influence for r in scored.collect()} == pytest.approx(exact_influence(links), rel=1e-3)
