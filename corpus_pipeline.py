@@ -7,7 +7,6 @@ stages but the last return the columns they were given.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of the texts."""
     use_small_batches(spark)
-
-    @F.pandas_udf("string")
-    def as_text(kept: pd.Series) -> pd.Series:
-        # A cut can fall inside a character; what is left of it goes too.
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    cut = repeated_text.remove_repeats(docs).where("n_removed > 0")
-    cut = stored(cut.select("doc_id", as_text("kept").alias("new_text_of_doc")), "cut-texts")
+    cut = repeated_text.remove_repeats(docs, as_text=True).where("n_removed > 0")
+    cut = stored(cut.select("doc_id", F.col("kept").alias("new_text_of_doc")), "cut-texts")
     touched, clean = split_by(docs, "doc_id", cut.select("doc_id"))
     text = F.coalesce("new_text_of_doc", "text")
     changed = touched.join(cut, "doc_id", "left").withColumn("text", text)

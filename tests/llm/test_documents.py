@@ -109,6 +109,14 @@ def test_repeated_passages_equal_all_substrings(spark):
     assert got == want
 
 
+def test_repeated_passages_as_text_keep_whole_characters(spark):
+    passage = "".join(random.Random(5).choice("abcd ") for _ in range(399))
+    # The letters before the passage differ in their first byte and share the second.
+    texts = {1: "own é" + passage, 2: "other \u0129" + passage, 3: "alone ü"}
+    got = {r.doc_id: (r.kept, r.n_removed) for r in repeated_text.remove_repeats(frame(spark, texts), as_text=True).collect()}
+    assert got == {1: ("own ", 400), 2: ("other ", 400), 3: ("alone ü", 0)}
+
+
 def test_multikey_quicksort():
     import numpy as np
 
