@@ -9,7 +9,7 @@ from itertools import permutations, product
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from keyline.llm import conversation_repair, filter_audit, token_files
 
@@ -64,6 +64,20 @@ def test_token_files_give_back_every_document(spark, tmp_path, monkeypatch, toke
     assert found == {p: every[p] for p in places}
 
 
+def test_plain_words_are_encoded_by_the_model_alone(tokenizer_json):
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha() and chr(c) not in "ªµº"]
+    rng = random.Random(6)
+    text = " ".join(["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(3_000)] + letters)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    words = token_files._WordIds(tokenizer_json)
+    words.tokenizer = None  # whole texts need it, plain words do not
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    # One that rewrites texts first is asked for every word.
+    tokenizer.normalizer = normalizers.Lowercase()
+    words = token_files._WordIds(tokenizer.to_str())
+    assert np.frombuffer(words.encode("Some WORDS"), "<u4").tolist() == tokenizer.encode("some words", add_special_tokens=False).ids
+
+
 def test_token_files_without_documents(spark, tmp_path, tokenizer_json):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_json)
