@@ -43,6 +43,15 @@ def test_main_text_of_a_page_under_many_addresses(spark):
     assert got == {i: "Title\nFollow our site\nsame" for i in range(30)} | {100 + i: str(max(i, 20)) for i in range(35)}
 
 
+def test_template_is_learned_from_pages_that_mark_their_article(spark):
+    line = "<p>Follow our site</p>"
+    rows = [(i, f"http://site/{i}", page(f"{line}<article><p>own {i}</p>{line}</article>")) for i in range(20)]
+    rows += [(i, f"http://site/{i}", page(f"{line}<p>own <span class='ad'>buy</span>{i}</p>")) for i in range(20, 23)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert got == {i: f"own {i}\nFollow our site" for i in range(20)} | {i: f"own {i}" for i in range(20, 23)}
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/en/"), ("allow", "www.bad.com", "/en/"), ("block", "net", "/x/")]
     link = "<link rel='canonical' href='{}'>"
