@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from keyline.operators.influence import influence
+from keyline.operators.sequencing import split_at_gaps
 from keyline.plans import feed, wire_jobs
 from keyline.plans.records import decode_records
 from keyline.sources.tables import WIRE_RECORDS, read_table
@@ -125,3 +126,12 @@ def test_influence_settles_soon_where_links_run_back_and_forth(spark):
     links = [link for i in range(1, 40) for link in ((0, i), (i, 0))] + [(50, 51), (51, 52), (52, 53), (53, 50), (60, 50), (60, 0)]
     scored = influence(spark.createDataFrame(links, "follower long, followee long"), max_steps=60)
     assert {r.user_id: r.influence for r in scored.collect()} == pytest.approx(exact_influence(links), rel=1e-3)
+
+
+def test_numbers_are_not_sent_to_every_task(spark):
+    rows = spark.range(1, 9).selectExpr("id % 2 as scope", "id div 2 + id div 8 as seq", "id as offset")
+    for side in split_at_gaps(rows, "scope"):
+        side.collect()
+        plan = side._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join " in line]
+        assert joins and all("strategy=merge" in line if "LeftAnti" in line else "rightHint=(strategy=broadcast)" in line for line in joins)
