@@ -14,6 +14,9 @@ from keyline.llm import decontaminate, jaccard_join, repeated_text, sentencepiec
 from keyline.llm.queries import TOXIC_FROM, tokenizer_file
 from keyline.llm.tables import split_by, stored, use_small_batches, without
 
+# Bytes of a passage that is cut when it occurs again: some fifty words, even short ones.
+PASSAGE_BYTES = 256
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
@@ -30,9 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once out of the texts."""
+    """Cut passages of about fifty words and more that occur more than once out of the texts."""
     use_small_batches(spark)
-    cut = repeated_text.remove_repeats(docs, as_text=True).where("n_removed > 0")
+    cut = repeated_text.remove_repeats(docs, length=PASSAGE_BYTES, as_text=True).where("n_removed > 0")
     cut = stored(cut.select("doc_id", F.col("kept").alias("new_text_of_doc")), "cut-texts")
     touched, clean = split_by(docs, "doc_id", cut.select("doc_id"))
     text = F.coalesce("new_text_of_doc", "text")

@@ -46,6 +46,18 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert set(tokens) == set(kept) and all(r.restored for r in tokens.values())
 
 
+def test_passages_of_fifty_short_words_are_cut(spark, tmp_path):
+    rng = random.Random(4)
+    passage = _text(rng, 51, "p")
+    assert len(passage) < 350
+    texts = {i: _text(rng, 120) for i in range(6)}
+    before, after = texts[1], texts[2]
+    texts |= {1: f"{before} {passage}", 2: f"{passage} {after}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, str(tmp_path)).collect()}
+    assert kept == texts | {1: f"{before} ", 2: f" {after}"}
+
+
 def test_pipeline_of_empty_tables(spark, tmp_path):
     for name, schema in (
         ("documents", "doc_id long, text string, lang string, source string, n_chars long"),
